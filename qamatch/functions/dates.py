@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted forms: 'yyyy-MM-dd HH:mm:ss' with an optional 1-6 digit fraction, and
@@ -24,3 +24,10 @@ def parse_creation_date(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     normalised = F.regexp_replace(F.regexp_replace(c, "Z$", ""), "T", " ")
     return F.when(c.rlike(DATE_TEXT_PATTERN), normalised.try_cast("timestamp_ntz"))
+
+
+def as_timestamp(df: DataFrame, column: str) -> Column:
+    """``column`` of ``df`` as ``timestamp_ntz``: parsed when text, kept when already a time."""
+    if df.schema[column].dataType.simpleString() == "string":
+        return parse_creation_date(column)
+    return F.col(column).cast("timestamp_ntz")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qamatch import ALLOWED_TAGS
-from qamatch.functions.dates import parse_creation_date
+from qamatch.functions.dates import as_timestamp, parse_creation_date
 from qamatch.schemas import CORPUS_COLUMNS
 
 DUPLICATE_LINK = 3
@@ -46,7 +46,7 @@ def distinct_questions(questions: DataFrame) -> DataFrame:
     return (
         questions.select(
             "id",
-            parse_creation_date("creation_date").alias("date"),
+            as_timestamp(questions, "creation_date").alias("date"),
             F.col("body").alias("text"),
         )
         .where(F.col("id").isNotNull())

@@ -176,3 +176,12 @@ FROM (VALUES ('source_missing'), ('target_missing'), ('target_unanswered'),
              ('target_not_tagged'), ('ok')) g(status)
 LEFT JOIN s ON s.status = g.status GROUP BY g.status
 """
+
+BUILD_CORPUS_SQL = f"""
+WITH {CORPUS_CTES}
+SELECT 'original' AS kind, id, answer_id, date, text, tag FROM originals
+UNION ALL
+SELECT 'duplicate' AS kind, id, answer_id, date, text, tag FROM duplicates
+"""
+
+CORPUS_TAG_SCAN_SQL = f"SELECT * FROM ({BUILD_CORPUS_SQL}) c WHERE tag = 'java'"
