@@ -224,32 +224,35 @@ def scores_long(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_vectors(scored: DataFrame, labels: DataFrame, single_chunk: bool = False) -> DataFrame:
-    """Each row's probabilities in one array in label order, with its true label.
+def probability_vectors(scored: DataFrame, single_chunk: bool = False) -> DataFrame:
+    """Each row's probabilities for all classes of its tag, in label order.
 
     With ``single_chunk`` (every tag has at most ``chunk_size`` classes) the
-    array is read straight from the one chunk row; otherwise the chunks of a row
-    are gathered in chunk order.
+    array is read straight from the one chunk row; otherwise the chunks of a
+    row are gathered in chunk order (a group of a few rows per scored row).
     """
     if single_chunk:
-        probs = scored.select(
+        return scored.select(
             "tag", "id", "answer_id",
             F.transform("scores", lambda s: s["probability"]).alias("probs"),
         )
-    else:
-        probs = scored.groupBy("tag", "id", "answer_id").agg(
-            F.flatten(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("chunk", "scores"))),
-                    lambda c: F.transform(c["scores"], lambda s: s["probability"]),
-                )
-            ).alias("probs")
-        )
-    return probs.join(labels.select("tag", "answer_id", "label"), ["tag", "answer_id"]).select(
-        "tag", "id", "answer_id", "label", "probs"
+    return scored.groupBy("tag", "id", "answer_id").agg(
+        F.flatten(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("chunk", "scores"))),
+                lambda c: F.transform(c["scores"], lambda s: s["probability"]),
+            )
+        ).alias("probs")
     )
 
 
+def score_vectors(scored: DataFrame, labels: DataFrame, single_chunk: bool = False) -> DataFrame:
+    """Probability vectors of labelled rows, with the label of their true answer."""
+    return probability_vectors(scored, single_chunk).join(
+        labels.select("tag", "answer_id", "label"), ["tag", "answer_id"]
+    ).select("tag", "id", "answer_id", "label", "probs")
+
+
 def max_classes_per_tag(models: DataFrame) -> int:
     """Largest number of classes of one tag in a coefficient table."""
     top = models.agg(F.max("label").alias("m")).first()["m"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.operators import corpus, features, model, ranking, split
 from qamatch.sources.sinks import write_text_lines
-from qamatch.sources.staged import read_staged
+from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
 
 
@@ -331,6 +331,46 @@ def rank_by_class(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_by_class(ranks, d.classes)
 
 
+def rank_answers_new_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Rank every known answer of their tag for questions that arrived in the dumps.
+
+    New questions are the accepted question records of the CSV dumps whose id
+    is not a staged question (the newest record of an id wins), with their
+    allow-listed tags from the tag dumps.  Bodies go through the training text
+    pipeline and the tag's training IDF, then every class of the tag's trained
+    one-vs-rest models is scored and ranked.
+    """
+    from qamatch.operators import merge
+    from qamatch.sources import csv_dumps
+
+    cfg = TrainingConfig()
+    d = materialise_corpus(spark, root, cfg)
+    model_path = scratch_path(spark, "models")
+    fit_models(d, model_dir=model_path)
+    models = spark.read.parquet(model_path)
+
+    s = read_staged(spark, root)
+    parsed = csv_dumps.parse_dumps(read_table(spark, root, "csv_dumps"))
+    dump_questions = csv_dumps.typed_records(parsed, "Questions").select(
+        "id",
+        "body",
+        merge.version(1, F.col("modification_time"), F.col("path"), F.col("record_no")).alias("_version"),
+    )
+    new_questions = merge.latest_by_key(dump_questions, "id", ["id", "body"]).join(
+        corpus.question_ids(s.questions), "id", "left_anti"
+    )
+    new_tags = corpus.allowed_tags(csv_dumps.typed_records(parsed, "Tags"), cfg.tags)
+    rows = new_questions.join(new_tags, "id").select(
+        "tag", "id", F.lit(None).cast("long").alias("answer_id"), F.col("body").alias("text")
+    )
+    rows = features.with_tfidf(
+        features.with_tf(features.with_terms(rows), cfg.num_terms), features.idf_vectors(d.idf)
+    )
+    single = model.max_classes_per_tag(models) <= model.DEFAULT_CHUNK_SIZE
+    probs = model.probability_vectors(model.score(rows, models), single_chunk=single)
+    return ranking.ranked_candidates(probs, models.select("tag", "label", "answer_id"))
+
+
 REPORT_SCHEMA = "tag string, threshold int, num_terms int, num_classes int, average_rank double"
 
 
