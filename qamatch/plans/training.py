@@ -48,8 +48,19 @@ class TrainingData:
 
 
 def prepare_from_corpus(
-    originals: DataFrame, duplicates: DataFrame, config: TrainingConfig = TrainingConfig()
+    originals: DataFrame,
+    duplicates: DataFrame,
+    config: TrainingConfig = TrainingConfig(),
+    materialise_dir: str | None = None,
 ) -> TrainingData:
+    """Lazy split, pruning, labels and features of a corpus.
+
+    With ``materialise_dir`` the labels, the term frequencies of the training
+    and test rows and the IDF weights are written there once and read back, so
+    the many actions of a training run (size checks, fits, scoring) never re-run
+    the split and text plans.
+    """
+    spark = originals.sparkSession
     split_df = split.stratified_split(duplicates, config.fraction, config.seed)
     training = split.training_union(split_df, originals)
     classes = split.class_support(training, config.threshold)
@@ -61,13 +72,25 @@ def prepare_from_corpus(
         return features.with_tf(features.with_terms(rows), config.num_terms)
 
     train_tf = featurise(train_rows)
+    test_tf = featurise(test_rows)
+    if materialise_dir is not None:
+        labels.write.parquet(join_path(materialise_dir, "labels"))
+        labels = spark.read.parquet(join_path(materialise_dir, "labels"))
+        tf_path = join_path(materialise_dir, "tf")
+        train_tf.withColumn("split", F.lit("train")).unionByName(
+            test_tf.withColumn("split", F.lit("test"))
+        ).write.partitionBy("split").parquet(tf_path)
+        stored = spark.read.parquet(tf_path)
+        train_tf = stored.where(F.col("split") == "train").drop("split")
+        test_tf = stored.where(F.col("split") == "test").drop("split")
     idf_long = features.idf_weights(train_tf, config.num_terms)
+    if materialise_dir is not None:
+        idf_long.write.parquet(join_path(materialise_dir, "idf"))
+        idf_long = spark.read.parquet(join_path(materialise_dir, "idf"))
     idf_vec = features.idf_vectors(idf_long)
     label_cols = labels.select("tag", "answer_id", "label")
     train_features = features.with_tfidf(train_tf, idf_vec).join(label_cols, ["tag", "answer_id"])
-    test_features = features.with_tfidf(featurise(test_rows), idf_vec).join(
-        label_cols, ["tag", "answer_id"]
-    )
+    test_features = features.with_tfidf(test_tf, idf_vec).join(label_cols, ["tag", "answer_id"])
     return TrainingData(
         config=config,
         originals=originals,
@@ -85,6 +108,7 @@ def prepare_from_corpus(
 
 
 def prepare(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingData:
+    """Lazy tables of a training run straight from the staged tables."""
     s = read_staged(spark, root)
     orig = corpus.originals(s.questions, s.answers, s.tags, config.tags)
     dup = corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags)
@@ -92,20 +116,24 @@ def prepare(spark: SparkSession, root: str, config: TrainingConfig = TrainingCon
 
 
 def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -> TrainingData:
-    """Like ``prepare``, but the corpus is written once to the shared scratch folder.
+    """Like ``prepare``, but the corpus and the features are written once.
 
-    Training runs several Spark actions over the same corpus; reading it back
-    from storage cuts the lineage so no action re-runs the corpus joins and a
-    lost executor only re-reads files.
+    Training runs several Spark actions over the same data; the corpus and the
+    featurised rows are written to the shared scratch folder and read back,
+    which cuts the lineage: no action re-runs the corpus joins, and a lost
+    executor only re-reads files.
     """
     s = read_staged(spark, root)
-    path = scratch_path(spark, "corpus")
+    path = scratch_path(spark, "training")
     corpus.originals(s.questions, s.answers, s.tags, config.tags).write.parquet(join_path(path, "o"))
     corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags).write.parquet(
         join_path(path, "d")
     )
     return prepare_from_corpus(
-        spark.read.parquet(join_path(path, "o")), spark.read.parquet(join_path(path, "d")), config
+        spark.read.parquet(join_path(path, "o")),
+        spark.read.parquet(join_path(path, "d")),
+        config,
+        materialise_dir=path,
     )
 
 
@@ -228,7 +256,7 @@ def idf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     """Long-form TF-IDF weights of every pruned training and test row."""
-    d = prepare(spark, root)
+    d = materialise_corpus(spark, root, TrainingConfig())
     rows = d.train_features.withColumn("split", F.lit("train")).unionByName(
         d.test_features.withColumn("split", F.lit("test"))
     )
@@ -295,30 +323,33 @@ def ovr_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mean_models(d: TrainingData) -> DataFrame:
-    return model.mean_coefficients(d.train_features, d.labels, d.config.num_terms)
+    spark = d.labels.sparkSession
+    path = scratch_path(spark, "mean-models")
+    model.mean_coefficients(d.train_features, d.labels, d.config.num_terms).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def score_with_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored with a given coefficient table (per-class mean features)."""
-    d = prepare(spark, root)
+    d = materialise_corpus(spark, root, TrainingConfig())
     return model.scores_long(model.score(d.test_features, _mean_models(d)))
 
 
 def score_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Each test row's probabilities for all classes of its tag, in label order."""
-    d = prepare(spark, root)
+    d = materialise_corpus(spark, root, TrainingConfig())
     return _scored_vectors(d, _mean_models(d))
 
 
 def true_class_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each test row's correct answer among all candidates."""
-    d = prepare(spark, root)
+    d = materialise_corpus(spark, root, TrainingConfig())
     return ranking.true_class_rank(_scored_vectors(d, _mean_models(d)))
 
 
 def average_rank(spark: SparkSession, root: str) -> DataFrame:
     """Mean rank of the correct answer per tag."""
-    d = prepare(spark, root)
+    d = materialise_corpus(spark, root, TrainingConfig())
     return ranking.average_rank(ranking.true_class_rank(_scored_vectors(d, _mean_models(d))))
 
 
