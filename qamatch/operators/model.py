@@ -72,7 +72,10 @@ def fit_one_vs_rest(
     # One row per model to fit: the driver must know each fit it launches.
     problems = weights.select("tag", "label", "answer_id", "pos_weight", "neg_weight").collect()
     if not problems:
-        return spark.createDataFrame([], MODEL_SCHEMA)
+        empty = spark.createDataFrame([], MODEL_SCHEMA)
+        if model_dir is not None:
+            empty.write.mode("overwrite").parquet(model_dir)
+        return empty
 
     train_dir = scratch_path(spark, "ovr-train")
     features.select("tag", "label", "features").write.partitionBy("tag").parquet(train_dir)

@@ -47,6 +47,15 @@ class TrainingData:
     test_features: DataFrame
 
 
+def stored_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back with the same schema (empty tables too)."""
+    writer = df.write.mode("errorifexists")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def prepare_from_corpus(
     originals: DataFrame,
     duplicates: DataFrame,
@@ -74,19 +83,19 @@ def prepare_from_corpus(
     train_tf = featurise(train_rows)
     test_tf = featurise(test_rows)
     if materialise_dir is not None:
-        labels.write.parquet(join_path(materialise_dir, "labels"))
-        labels = spark.read.parquet(join_path(materialise_dir, "labels"))
-        tf_path = join_path(materialise_dir, "tf")
-        train_tf.withColumn("split", F.lit("train")).unionByName(
-            test_tf.withColumn("split", F.lit("test"))
-        ).write.partitionBy("split").parquet(tf_path)
-        stored = spark.read.parquet(tf_path)
+        labels = stored_table(labels, join_path(materialise_dir, "labels"))
+        stored = stored_table(
+            train_tf.withColumn("split", F.lit("train")).unionByName(
+                test_tf.withColumn("split", F.lit("test"))
+            ),
+            join_path(materialise_dir, "tf"),
+            partition_by="split",
+        )
         train_tf = stored.where(F.col("split") == "train").drop("split")
         test_tf = stored.where(F.col("split") == "test").drop("split")
     idf_long = features.idf_weights(train_tf, config.num_terms)
     if materialise_dir is not None:
-        idf_long.write.parquet(join_path(materialise_dir, "idf"))
-        idf_long = spark.read.parquet(join_path(materialise_dir, "idf"))
+        idf_long = stored_table(idf_long, join_path(materialise_dir, "idf"))
     idf_vec = features.idf_vectors(idf_long)
     label_cols = labels.select("tag", "answer_id", "label")
     train_features = features.with_tfidf(train_tf, idf_vec).join(label_cols, ["tag", "answer_id"])
@@ -125,16 +134,14 @@ def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -
     """
     s = read_staged(spark, root)
     path = scratch_path(spark, "training")
-    corpus.originals(s.questions, s.answers, s.tags, config.tags).write.parquet(join_path(path, "o"))
-    corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags).write.parquet(
-        join_path(path, "d")
+    orig = stored_table(
+        corpus.originals(s.questions, s.answers, s.tags, config.tags), join_path(path, "o")
     )
-    return prepare_from_corpus(
-        spark.read.parquet(join_path(path, "o")),
-        spark.read.parquet(join_path(path, "d")),
-        config,
-        materialise_dir=path,
+    dup = stored_table(
+        corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags),
+        join_path(path, "d"),
     )
+    return prepare_from_corpus(orig, dup, config, materialise_dir=path)
 
 
 # ------------------------------------------------------------------ split queries
@@ -324,9 +331,10 @@ def ovr_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _mean_models(d: TrainingData) -> DataFrame:
     spark = d.labels.sparkSession
-    path = scratch_path(spark, "mean-models")
-    model.mean_coefficients(d.train_features, d.labels, d.config.num_terms).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored_table(
+        model.mean_coefficients(d.train_features, d.labels, d.config.num_terms),
+        scratch_path(spark, "mean-models"),
+    )
 
 
 def score_with_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +442,7 @@ def evaluate(
             )
     model_path = scratch_path(spark, "models")
     fit_models(d, settings, model_dir=model_path)
-    models = spark.read.parquet(model_path)
+    models = spark.read.schema(model.MODEL_SCHEMA).parquet(model_path)
     ranks = ranking.true_class_rank(_scored_vectors(d, models))
     averages = {
         r["tag"]: r["average_rank"]
