@@ -158,6 +158,7 @@ def duplicates(
     postlinks: DataFrame,
     allowed: Sequence[str] = ALLOWED_TAGS,
     answers_mode: str = "best",
+    text_from: str = "duplicate",
 ) -> DataFrame:
     """The duplicates corpus, with each duplicate's own text and date.
 
@@ -166,7 +167,7 @@ def duplicates(
     best answer.  Pairs whose duplicate is not a known question give no row.
     """
     return label_links(
-        duplicate_link_pairs(postlinks), questions, answers, tags, allowed, answers_mode
+        duplicate_link_pairs(postlinks), questions, answers, tags, allowed, answers_mode, text_from
     )
 
 
@@ -177,15 +178,26 @@ def label_links(
     tags: DataFrame,
     allowed: Sequence[str] = ALLOWED_TAGS,
     answers_mode: str = "best",
+    text_from: str = "duplicate",
 ) -> DataFrame:
-    """Turn ``(post_id, related_post_id)`` duplicate pairs into corpus rows."""
+    """Turn ``(post_id, related_post_id)`` duplicate pairs into corpus rows.
+
+    ``text_from='duplicate'`` (default) takes the text and date of the duplicate
+    question itself and drops pairs whose duplicate is unknown;
+    ``text_from='original'`` copies the original's text and date instead.
+    """
     targets = allowed_tags(tags, allowed).join(
         answer_classes(answers, answers_mode).withColumnRenamed("question_id", "id"), "id"
     ).withColumnRenamed("id", "related_post_id")
     labelled = pairs.join(targets, "related_post_id").select(
-        F.col("post_id").alias("id"), "answer_id", "tag"
+        F.col("post_id").alias("id"), "related_post_id", "answer_id", "tag"
     )
-    return labelled.join(distinct_questions(questions), "id").select(*CORPUS_COLUMNS)
+    if text_from == "duplicate":
+        return labelled.join(distinct_questions(questions), "id").select(*CORPUS_COLUMNS)
+    if text_from == "original":
+        source = distinct_questions(questions).withColumnRenamed("id", "related_post_id")
+        return labelled.join(source, "related_post_id").select(*CORPUS_COLUMNS)
+    raise ValueError(f"text_from must be 'duplicate' or 'original', not {text_from!r}")
 
 
 def duplicates_as_written(

@@ -185,3 +185,16 @@ SELECT 'duplicate' AS kind, id, answer_id, date, text, tag FROM duplicates
 """
 
 CORPUS_TAG_SCAN_SQL = f"SELECT * FROM ({BUILD_CORPUS_SQL}) c WHERE tag = 'java'"
+
+DUPLICATES_ORIGINAL_TEXT_SQL = f"""
+WITH {CORPUS_CTES}
+SELECT l.post_id AS id, b.answer_id, q.date, q.text, t.tag
+FROM links l JOIN best b ON b.parent_id = l.related_post_id
+JOIN t ON t.id = l.related_post_id JOIN q ON q.id = l.related_post_id
+"""
+
+SQL_OVER_VIEWS_SQL = f"""
+WITH {CORPUS_CTES}
+SELECT tag, count(DISTINCT answer_id) AS n_classes, count(*) AS n_duplicates
+FROM duplicates GROUP BY tag
+"""

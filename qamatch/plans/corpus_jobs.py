@@ -35,6 +35,39 @@ def duplicates(spark: SparkSession, root: str) -> DataFrame:
     return corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks)
 
 
+def duplicates_original_text(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicates corpus whose rows carry the original's text and date (distinct links, best answer)."""
+    s = read_staged(spark, root)
+    return corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, text_from="original")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the staged tables and both corpora as temporary views for users' SQL."""
+    s = read_staged(spark, root)
+    views = {
+        "questions": s.questions,
+        "answers": s.answers,
+        "tags": s.tags,
+        "postlinks": s.postlinks,
+        "originals": corpus.originals(s.questions, s.answers, s.tags),
+        "duplicates": corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """User SQL over the named views: answer classes and duplicates per tag."""
+    register_views(spark, root)
+    return spark.sql(
+        """
+        SELECT tag, count(DISTINCT answer_id) AS n_classes, count(*) AS n_duplicates
+        FROM duplicates GROUP BY tag
+        """
+    )
+
+
 def duplicates_as_written(spark: SparkSession, root: str) -> DataFrame:
     """Duplicates with every answer of the original and the original's text (bag semantics)."""
     s = read_staged(spark, root)

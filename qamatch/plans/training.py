@@ -410,6 +410,27 @@ def rank_answers_new_questions(spark: SparkSession, root: str) -> DataFrame:
     return ranking.ranked_candidates(probs, models.select("tag", "label", "answer_id"))
 
 
+def top_answers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` best-ranked known answers for each newly asked question and tag."""
+    return rank_answers_new_questions(spark, root).where(F.col("position") <= k)
+
+
+def class_scores_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per test question: ``prob_0 .. prob_{k-1}``, one column per class label.
+
+    Scores come from the per-class mean coefficient table; tags with fewer
+    classes than the widest tag have nulls in the extra columns.
+    """
+    d = materialise_corpus(spark, root, TrainingConfig())
+    models = _mean_models(d)
+    width = model.max_classes_per_tag(models)
+    vectors = _scored_vectors(d, models)
+    return vectors.select(
+        "tag", "id", "answer_id", "label",
+        *[F.get(F.col("probs"), i).alias(f"prob_{i}") for i in range(width)],
+    )
+
+
 REPORT_SCHEMA = "tag string, threshold int, num_terms int, num_classes int, average_rank double"
 
 
