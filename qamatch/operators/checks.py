@@ -39,7 +39,7 @@ def parse_creation_dates(questions: DataFrame, answers: DataFrame) -> DataFrame:
     ).unionByName(
         answers.select(F.lit("answers").alias("table_name"), "id", F.col("creation_date").alias("raw"))
     )
-    return rows.dropDuplicates(["table_name", "id"]).select(
+    return rows.distinct().select(
         "table_name", "id", "raw", parse_creation_date("raw").alias("date")
     )
 

@@ -37,21 +37,30 @@ HISTOGRAM_BUCKETS = ("1-2", "3-4", "5-10", "11-20", "21+")
 # ---------------------------------------------------------------- staged inputs
 
 
+def question_rows(questions: DataFrame) -> DataFrame:
+    """``(id, date, text)`` of every stored question row, repeats included."""
+    return questions.select(
+        "id",
+        as_timestamp(questions, "creation_date").alias("date"),
+        F.col("body").alias("text"),
+    ).where(F.col("id").isNotNull())
+
+
 def distinct_questions(questions: DataFrame) -> DataFrame:
-    """Questions with parsed dates, one row per id.
+    """Questions with parsed dates, one row per id (rows equal in id are copies)."""
+    return question_rows(questions).distinct()
+
 
-    Rows equal in id are exact copies in the staged tables, so keeping one row
-    per id removes repeats without comparing whole bodies.
+def attach_text(labelled: DataFrame, questions: DataFrame, key: str = "id") -> DataFrame:
+    """Join narrow labelled rows to the question text and date of ``key``.
+
+    Repeated question rows are exact copies, so they are removed after the join
+    on the (few) corpus rows instead of de-duplicating the whole questions
+    table.  The removal is a hash aggregate clustered by the join key, so it
+    reuses the join's partitioning and adds no shuffle of the bodies.
     """
-    return (
-        questions.select(
-            "id",
-            as_timestamp(questions, "creation_date").alias("date"),
-            F.col("body").alias("text"),
-        )
-        .where(F.col("id").isNotNull())
-        .dropDuplicates(["id"])
-    )
+    text = question_rows(questions).withColumnRenamed("id", key)
+    return labelled.join(text, key).select(*CORPUS_COLUMNS).distinct()
 
 
 def question_ids(questions: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def originals(
     labels = allowed_tags(tags, allowed).join(
         answer_classes(answers, answers_mode).withColumnRenamed("question_id", "id"), "id"
     )
-    return labels.join(distinct_questions(questions), "id").select(*CORPUS_COLUMNS)
+    return attach_text(labels, questions)
 
 
 def duplicates(
@@ -193,10 +202,9 @@ def label_links(
         F.col("post_id").alias("id"), "related_post_id", "answer_id", "tag"
     )
     if text_from == "duplicate":
-        return labelled.join(distinct_questions(questions), "id").select(*CORPUS_COLUMNS)
+        return attach_text(labelled.drop("related_post_id"), questions)
     if text_from == "original":
-        source = distinct_questions(questions).withColumnRenamed("id", "related_post_id")
-        return labelled.join(source, "related_post_id").select(*CORPUS_COLUMNS)
+        return attach_text(labelled, questions, key="related_post_id")
     raise ValueError(f"text_from must be 'duplicate' or 'original', not {text_from!r}")
 
 

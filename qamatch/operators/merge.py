@@ -32,18 +32,28 @@ def version(rank: int, time: Column | None = None, path: Column | None = None, p
 
 
 def latest_by_key(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Keep, for each ``key``, the whole row with the greatest ``_version``."""
+    """Keep, for each ``key``, the whole row with the greatest ``_version``.
+
+    The winning version is found on narrow ``(key, _version)`` rows; the whole
+    rows are then joined back with a shuffled hash join, so wide text columns
+    are never sorted.  Identical copies of a winning row are kept once.
+    """
+    rows = versions.where(F.col(key).isNotNull())
+    winners = rows.groupBy(key).agg(F.max("_version").alias("_winner"))
+    # The winner is the maximum, so ">=" keeps exactly the winning rows; as an
+    # inequality it stays out of the join keys, the join is keyed by ``key``
+    # alone and the removal of repeated copies reuses its partitioning.
     return (
-        versions.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(F.col("_version"), F.struct(*columns).alias("row"))).alias("_latest"))
-        .select("_latest.row.*")
+        rows.join(winners.hint("shuffle_hash"), key)
+        .where(F.col("_version") >= F.col("_winner"))
+        .select(*columns)
+        .distinct()
     )
 
 
 def staged_versions(staged: DataFrame, columns: list[str], date_columns: tuple[str, ...] = ()) -> DataFrame:
     """Staged rows as the oldest versions; exact copies of a row count once."""
-    return staged.dropDuplicates(["id"]).select(
+    return staged.select(
         *[as_timestamp(staged, c).alias(c) if c in date_columns else F.col(c) for c in columns],
         version(0).alias("_version"),
     )
@@ -85,7 +95,7 @@ def questions_upsert(staged_questions: DataFrame, dump_questions: DataFrame) ->
 
 def link_type_changes(staged_links: DataFrame, merged_links: DataFrame) -> DataFrame:
     """Links whose type differs between the staged and merged tables (null counts as a value)."""
-    old = staged_links.dropDuplicates(["id"]).select("id", F.col("link_type_id").alias("old_type"))
+    old = staged_links.select("id", F.col("link_type_id").alias("old_type")).distinct()
     return (
         merged_links.join(old, "id")
         .where(~F.col("old_type").eqNullSafe(F.col("link_type_id")))

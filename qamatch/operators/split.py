@@ -86,15 +86,11 @@ def stratified_split(
 def training_union(split_df: DataFrame, originals: DataFrame) -> DataFrame:
     """Training duplicates plus every original, matched by name, identical rows once.
 
-    Within each input the key ``(tag, id, answer_id)`` is unique, and two rows
-    with the same key carry the same question's text and date, so removing
-    repeated keys removes exactly the identical rows.
+    A hash aggregate over whole rows removes the repeats without sorting the
+    question bodies.
     """
     train = split_df.where(F.col("split") == "train").select(*CORPUS_COLUMNS)
-    return (
-        train.unionByName(originals.select(*CORPUS_COLUMNS))
-        .dropDuplicates(["tag", "id", "answer_id"])
-    )
+    return train.unionByName(originals.select(*CORPUS_COLUMNS)).distinct()
 
 
 def class_counts(training: DataFrame) -> DataFrame:

@@ -116,24 +116,8 @@ def prepare_from_corpus(
     )
 
 
-def prepare(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingData:
-    """Lazy tables of a training run straight from the staged tables."""
+def _stored_corpus(spark: SparkSession, root: str, config: TrainingConfig, path: str):
     s = read_staged(spark, root)
-    orig = corpus.originals(s.questions, s.answers, s.tags, config.tags)
-    dup = corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags)
-    return prepare_from_corpus(orig, dup, config)
-
-
-def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -> TrainingData:
-    """Like ``prepare``, but the corpus and the features are written once.
-
-    Training runs several Spark actions over the same data; the corpus and the
-    featurised rows are written to the shared scratch folder and read back,
-    which cuts the lineage: no action re-runs the corpus joins, and a lost
-    executor only re-reads files.
-    """
-    s = read_staged(spark, root)
-    path = scratch_path(spark, "training")
     orig = stored_table(
         corpus.originals(s.questions, s.answers, s.tags, config.tags), join_path(path, "o")
     )
@@ -141,6 +125,29 @@ def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -
         corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags),
         join_path(path, "d"),
     )
+    return orig, dup
+
+
+def prepare(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingData:
+    """Tables of a training run over a corpus written once to the scratch folder.
+
+    The split reads the duplicates twice (sub-range counts, then the rows) and
+    the training set reads both corpora again, so the corpus joins are run once
+    and stored instead of being recomputed by every branch of the plan.
+    """
+    orig, dup = _stored_corpus(spark, root, config, scratch_path(spark, "corpus"))
+    return prepare_from_corpus(orig, dup, config)
+
+
+def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -> TrainingData:
+    """Like ``prepare``, and the labels, term frequencies and IDF are stored too.
+
+    Training runs several Spark actions over the same data; storing these
+    tables in the shared scratch folder cuts the lineage: no action re-runs the
+    corpus joins or the text pipeline, and a lost executor only re-reads files.
+    """
+    path = scratch_path(spark, "training")
+    orig, dup = _stored_corpus(spark, root, config, path)
     return prepare_from_corpus(orig, dup, config, materialise_dir=path)
 
 
@@ -187,7 +194,7 @@ def _distinct_bodies(spark: SparkSession, root: str) -> DataFrame:
         read_staged(spark, root)
         .questions.select("id", "body")
         .where(F.col("id").isNotNull())
-        .dropDuplicates(["id"])
+        .distinct()
     )
 
 

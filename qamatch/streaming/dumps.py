@@ -194,8 +194,9 @@ def _label_link_rows(links: DataFrame, questions, answers, tags, allowed) -> Dat
     return (
         pairs.join(targets, "related_post_id")
         .select("link_id", "_version", F.col("post_id").alias("id"), "answer_id", "tag")
-        .join(corpus.distinct_questions(questions), "id")
+        .join(corpus.question_rows(questions), "id")
         .select("link_id", "_version", "id", "answer_id", "date", "text", "tag")
+        .distinct()
     )
 
 
@@ -242,5 +243,5 @@ def labelled_duplicates(spark: SparkSession, work_dir: str) -> DataFrame:
             final.select(F.col("id").alias("link_id"), "_version"), ["link_id", "_version"], "left_semi"
         )
         .select("id", "answer_id", "date", "text", "tag")
-        .dropDuplicates(["tag", "id", "answer_id"])
+        .distinct()
     )
