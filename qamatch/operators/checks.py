@@ -87,6 +87,15 @@ def flagged_rows(
     return {"questions": q, "answers": a, "tags": t, "postlinks": p}
 
 
+def _broken_rules(df: DataFrame, rules: list[str]) -> DataFrame:
+    """One row per (row, rule it breaks), with the rule name in ``rule``."""
+    names = F.array(*[F.when(F.col(r), F.lit(r)) for r in rules])
+    return df.select(
+        *[c for c in df.columns if c not in rules],
+        F.explode(F.filter(names, lambda x: x.isNotNull())).alias("rule"),
+    )
+
+
 def staged_table_checks(
     questions: DataFrame,
     answers: DataFrame,
@@ -96,10 +105,11 @@ def staged_table_checks(
 ) -> DataFrame:
     """Count the rows breaking each rule of ``CHECK_RULES``; zero counts included.
 
-    With ``reject_dir`` the offending rows of every rule are also written to
-    ``<reject_dir>/<table>/<rule>`` (repeated rows once, with ``n_extra``).
-    Each table is scanned once for its row rules; repeated rows take one
-    grouping pass per table.
+    With ``reject_dir`` the offending rows are written aside, one dataset per
+    table partitioned by rule (``<reject_dir>/<table>/rule=<rule>``), with
+    repeated rows once each and their ``n_extra`` copies in
+    ``<reject_dir>/<table>_repeated``; the counts are then read back from what
+    was written, so the checks run once.
     """
     spark = questions.sparkSession
     raw = {"questions": questions, "answers": answers, "tags": tags, "postlinks": postlinks}
@@ -107,26 +117,25 @@ def staged_table_checks(
     parts = []
     for table, df in flagged.items():
         rules = [r for tb, r in CHECK_RULES if tb == table and r != "repeated_row"]
+        broken = _broken_rules(df, rules)
+        repeated = _repeated(raw[table])
+        if reject_dir is not None:
+            broken.write.mode("overwrite").partitionBy("rule").parquet(join_path(reject_dir, table))
+            broken = spark.read.schema(broken.schema).parquet(join_path(reject_dir, table))
+            repeated.write.mode("overwrite").parquet(join_path(reject_dir, f"{table}_repeated"))
+            repeated = spark.read.schema(repeated.schema).parquet(
+                join_path(reject_dir, f"{table}_repeated")
+            )
         parts.append(
-            df.agg(*[F.sum(F.col(r).cast("long")).alias(r) for r in rules]).select(
-                F.explode(
-                    F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
-                                       F.col(r).alias("n_rows")) for r in rules])
-                ).alias("c")
-            ).select("c.*")
+            broken.groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(table).alias("table_name"), "rule", "n_rows"
+            )
         )
-        repeated = _repeated(raw[table])
         parts.append(
             repeated.agg(F.sum("n_extra").alias("n_rows")).select(
                 F.lit(table).alias("table_name"), F.lit("repeated_row").alias("rule"), "n_rows"
             )
         )
-        if reject_dir is not None:
-            repeated.write.mode("overwrite").parquet(join_path(reject_dir, table, "repeated_row"))
-            for r in rules:
-                df.where(F.col(r)).drop(*rules).write.mode("overwrite").parquet(
-                    join_path(reject_dir, table, r)
-                )
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)

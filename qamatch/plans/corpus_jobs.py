@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qamatch.operators import checks, corpus
+from qamatch.session import scratch_path
 from qamatch.sources.staged import read_staged
 
 
@@ -119,9 +120,14 @@ def parse_creation_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_table_checks(spark: SparkSession, root: str, reject_dir: str | None = None) -> DataFrame:
-    """Rule-violation counts of the four staged tables; offending rows go to ``reject_dir``."""
+    """Rule-violation counts of the four staged tables.
+
+    The offending rows of every rule are written to ``reject_dir`` (by default a
+    fresh folder below the shared scratch folder) as ``<table>/<rule>``.
+    """
     s = read_staged(spark, root)
-    return checks.staged_table_checks(s.questions, s.answers, s.tags, s.postlinks, reject_dir)
+    out = reject_dir or scratch_path(spark, "rejected")
+    return checks.staged_table_checks(s.questions, s.answers, s.tags, s.postlinks, out)
 
 
 def link_integrity_report(spark: SparkSession, root: str) -> DataFrame:
