@@ -44,13 +44,24 @@ def clean_text(text: Column | str, mode: str = "full") -> Column:
     raise ValueError(f"clean mode must be 'full' or 'markup_only', not {mode!r}")
 
 
-def tokenize(text: Column | str) -> Column:
+def tokenize(text: Column | str, keep_empty: bool = False) -> Column:
     """Lower-case and split at white space; empty tokens are dropped.
 
     Punctuation stays attached to its word.  Null or blank text gives [].
+    With ``keep_empty`` the text is split at every single white-space
+    character instead, so leading and interior empty tokens are kept (trailing
+    ones are dropped, and empty text gives one empty token).
     """
-    parts = F.split(F.lower(F.coalesce(_col(text), F.lit(""))), TOKEN_SEPARATORS)
-    return F.filter(parts, lambda t: t != "")
+    lowered = F.lower(F.coalesce(_col(text), F.lit("")))
+    if not keep_empty:
+        return F.filter(F.split(lowered, TOKEN_SEPARATORS), lambda t: t != "")
+    single = TOKEN_SEPARATORS[:-1]
+    trimmed = F.regexp_replace(lowered, single + r"+\z", "")
+    return (
+        F.when(lowered == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, single))
+    )
 
 
 def english_stop_words() -> list[str]:

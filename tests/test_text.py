@@ -31,6 +31,12 @@ def test_tokenize_drops_empty_tokens(spark):
     assert got == [["the", "cat,", "sat."], [], []]
 
 
+def test_tokenize_keep_empty(spark):
+    df = spark.createDataFrame([(" The  Cat,\n\nsat. ",), ("",), ("  ",), (None,)], "s string")
+    got = [r.t for r in df.select(text.tokenize("s", keep_empty=True).alias("t")).collect()]
+    assert got == [["", "the", "", "cat,", "", "sat."], [""], [], [""]]
+
+
 def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame([(["the", "Cat", "THE", "is", "cat", "the.", "own"],)], "t array<string>")
     assert df.select(text.remove_stop_words("t").alias("t")).first().t == ["Cat", "cat", "the."]
