@@ -40,7 +40,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Options of each binary model; the defaults are unregularised, as trained originally."""
+    """Options of each binary model: no regularisation, intercept, unit-variance scaling, 100 iterations."""
 
     reg_param: float = 0.0
     max_iter: int = 100

@@ -50,7 +50,7 @@ def test_text_queries_match_sql(spark, sf001, name):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """Plain-Python MurmurHash3 x86 32-bit, as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
