@@ -14,8 +14,9 @@ Scale notes
   one task as raw rows.
 * Duplicate links gather on a few canonical originals, so the join on
   ``related_post_id`` is skewed.  The other side has at most one best answer
-  and a handful of tags per key; adaptive execution splits the hot partition
-  (``spark.sql.adaptive.skewJoin.enabled``).
+  per allowed tag and key, so the originals with the most links are joined by
+  broadcast and only the rest is shuffled (``qamatch.operators.skew``);
+  adaptive execution splits any remaining hot partition.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from qamatch import ALLOWED_TAGS
 from qamatch.functions.dates import as_timestamp, parse_creation_date
+from qamatch.operators.skew import DEFAULT_MIN_ROWS, join_hot_keys
 from qamatch.schemas import CORPUS_COLUMNS
 
 DUPLICATE_LINK = 3
@@ -188,9 +190,13 @@ def label_links(
     allowed: Sequence[str] = ALLOWED_TAGS,
     answers_mode: str = "best",
     text_from: str = "duplicate",
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Turn ``(post_id, related_post_id)`` duplicate pairs into corpus rows.
 
+    Originals with at least ``hot_min_rows`` links are joined to their answer
+    and tags by broadcast (see ``qamatch.operators.skew``).
+
     ``text_from='duplicate'`` (default) takes the text and date of the duplicate
     question itself and drops pairs whose duplicate is unknown;
     ``text_from='original'`` copies the original's text and date instead.
@@ -198,9 +204,13 @@ def label_links(
     targets = allowed_tags(tags, allowed).join(
         answer_classes(answers, answers_mode).withColumnRenamed("question_id", "id"), "id"
     ).withColumnRenamed("id", "related_post_id")
-    labelled = pairs.join(targets, "related_post_id").select(
-        F.col("post_id").alias("id"), "related_post_id", "answer_id", "tag"
-    )
+    if answers_mode == "best":
+        # At most one best answer per allowed tag for each original, so the
+        # targets of the hottest originals can be broadcast.
+        joined = join_hot_keys(pairs, targets, "related_post_id", min_rows=hot_min_rows)
+    else:
+        joined = pairs.join(targets, "related_post_id")
+    labelled = joined.select(F.col("post_id").alias("id"), "related_post_id", "answer_id", "tag")
     if text_from == "duplicate":
         return attach_text(labelled.drop("related_post_id"), questions)
     if text_from == "original":

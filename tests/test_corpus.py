@@ -120,3 +120,15 @@ def test_staged_checks_write_offending_rows(spark, sf0001, tmp_out):
     assert written == counts[("answers", "orphan")]
     extra = spark.read.parquet(f"{tmp_out}/questions_repeated").groupBy().sum("n_extra").first()[0]
     assert (extra or 0) == counts[("questions", "repeated_row")]
+
+
+def test_hot_originals_join_equals_plain_join(spark, sf001):
+    from qamatch.sources.staged import read_staged
+
+    s = read_staged(spark, sf001)
+    pairs = corpus.duplicate_link_pairs(s.postlinks)
+    plain = corpus.label_links(pairs, s.questions, s.answers, s.tags, hot_min_rows=10**12)
+    split = corpus.label_links(pairs, s.questions, s.answers, s.tags, hot_min_rows=3)
+    hot = corpus.duplicate_link_pairs(s.postlinks).groupBy("related_post_id").count().where("count >= 3")
+    assert hot.count() > 0
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
