@@ -396,3 +396,52 @@ def corpus_summary(
         out = out.join(part, "tag", "left")
     cols = ["n_questions", "n_answered", "n_originals", "n_duplicates", "n_classes"]
     return out.select("tag", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------- link timing
+
+
+def duplicate_lag(
+    questions: DataFrame,
+    tags: DataFrame,
+    postlinks: DataFrame,
+    allowed: Sequence[str] = ALLOWED_TAGS,
+) -> DataFrame:
+    """How long after its original a duplicate is asked, per allow-listed tag of the original.
+
+    Over distinct duplicate pairs whose two questions both have a parsed date:
+    ``lag_days`` is the whole-day difference (duplicate minus original).  The
+    percentiles are exact; their aggregation buffers hold one count per
+    distinct day value, which the archive's time span bounds, so a tag with a
+    third of all links is combined map-side like any other.
+    """
+    spark = questions.sparkSession
+    dates = question_rows(questions).select("id", "date").where(F.col("date").isNotNull()).distinct()
+    lag = (
+        duplicate_link_pairs(postlinks)
+        .join(dates.select(F.col("id").alias("post_id"), F.col("date").alias("d")), "post_id")
+        .join(dates.select(F.col("id").alias("related_post_id"), F.col("date").alias("o")), "related_post_id")
+        .join(allowed_tags(tags, allowed).withColumnRenamed("id", "related_post_id"), "related_post_id")
+        .select("tag", F.datediff(F.to_date("d"), F.to_date("o")).alias("lag_days"))
+    )
+    per_tag = lag.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.percentile("lag_days", 0.5).alias("median_days"),
+        F.percentile("lag_days", 0.9).alias("p90_days"),
+        F.sum((F.col("lag_days") < 0).cast("long")).alias("n_before_original"),
+    )
+    grid = spark.createDataFrame([(t,) for t in allowed], "tag string")
+    return F.broadcast(grid).join(per_tag, "tag", "left").select(
+        "tag",
+        F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
+        "median_days",
+        "p90_days",
+        F.coalesce("n_before_original", F.lit(0)).cast("long").alias("n_before_original"),
+    )
+
+
+def answer_drift(duplicates_df: DataFrame) -> DataFrame:
+    """Duplicates gained by each answer class per month of the duplicate's creation."""
+    return duplicates_df.groupBy(
+        "tag", "answer_id", F.date_format("date", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_duplicates"))

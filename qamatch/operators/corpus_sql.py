@@ -198,3 +198,25 @@ WITH {CORPUS_CTES}
 SELECT tag, count(DISTINCT answer_id) AS n_classes, count(*) AS n_duplicates
 FROM duplicates GROUP BY tag
 """
+
+DUPLICATE_LAG_SQL = f"""
+WITH {CORPUS_CTES},
+dates AS (SELECT DISTINCT id, date FROM q WHERE date IS NOT NULL),
+lag AS (
+  SELECT t.tag, datediff('day', CAST(o.date AS DATE), CAST(d.date AS DATE)) AS lag_days
+  FROM links l JOIN dates d ON d.id = l.post_id JOIN dates o ON o.id = l.related_post_id
+  JOIN t ON t.id = l.related_post_id),
+per_tag AS (
+  SELECT tag, count(*) AS n, quantile_cont(lag_days, 0.5) AS p50, quantile_cont(lag_days, 0.9) AS p90,
+         sum(CASE WHEN lag_days < 0 THEN 1 ELSE 0 END) AS neg
+  FROM lag GROUP BY tag)
+SELECT g.tag, coalesce(p.n, 0) AS n_pairs, p.p50 AS median_days, p.p90 AS p90_days,
+       CAST(coalesce(p.neg, 0) AS BIGINT) AS n_before_original
+FROM (VALUES ('python'), ('java'), ('javascript')) g(tag) LEFT JOIN per_tag p ON p.tag = g.tag
+"""
+
+ANSWER_DRIFT_SQL = f"""
+WITH {CORPUS_CTES}
+SELECT tag, answer_id, strftime(date, '%Y-%m') AS month, count(*) AS n_duplicates
+FROM duplicates GROUP BY tag, answer_id, strftime(date, '%Y-%m')
+"""

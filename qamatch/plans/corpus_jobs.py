@@ -134,3 +134,15 @@ def link_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """How many distinct duplicate links reach the corpus and why the rest drop out."""
     s = read_staged(spark, root)
     return checks.link_integrity_report(s.questions, s.answers, s.tags, s.postlinks)
+
+
+def duplicate_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days between an original and its duplicates: median, 90th percentile, per tag."""
+    s = read_staged(spark, root)
+    return corpus.duplicate_lag(s.questions, s.tags, s.postlinks)
+
+
+def answer_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicates per answer class and month: do learned classes still draw new duplicates?"""
+    s = read_staged(spark, root)
+    return corpus.answer_drift(corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks))

@@ -22,6 +22,10 @@ CASES = [
     ("parse_creation_dates", corpus_sql.PARSE_CREATION_DATES_SQL),
     ("staged_table_checks", corpus_sql.STAGED_TABLE_CHECKS_SQL),
     ("link_integrity_report", corpus_sql.LINK_INTEGRITY_REPORT_SQL),
+    ("duplicates_original_text", corpus_sql.DUPLICATES_ORIGINAL_TEXT_SQL),
+    ("sql_over_views", corpus_sql.SQL_OVER_VIEWS_SQL),
+    ("duplicate_lag", corpus_sql.DUPLICATE_LAG_SQL),
+    ("answer_drift", corpus_sql.ANSWER_DRIFT_SQL),
 ]
 
 

@@ -7,7 +7,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from qamatch.operators import corpus
 from qamatch.sources import csv_dumps, sinks, xml_dumps
