@@ -78,7 +78,8 @@ def flagged_rows(
         }
     )
     t = _flag_missing(tags, "id", qids, "orphan").withColumn(
-        "not_lower_trimmed", ~F.col("tag").eqNullSafe(F.lower(F.trim("tag")))
+        "not_lower_trimmed",
+        ~F.col("tag").eqNullSafe(F.lower(F.regexp_replace("tag", r"^\s+|\s+\z", ""))),
     )
     p = _flag_missing(postlinks, "post_id", qids, "source_missing")
     p = _flag_missing(p, "related_post_id", qids, "target_missing").withColumn(

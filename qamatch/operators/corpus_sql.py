@@ -148,7 +148,8 @@ UNION ALL SELECT 'tags', 'repeated_row', (SELECT n FROM rt)
 UNION ALL SELECT 'tags', 'orphan',
   (SELECT count(*) FROM tags t WHERE NOT EXISTS (SELECT 1 FROM qids WHERE qids.id = t.id))
 UNION ALL SELECT 'tags', 'not_lower_trimmed',
-  (SELECT count(*) FROM tags WHERE tag IS DISTINCT FROM lower(trim(tag)))
+  (SELECT count(*) FROM tags
+   WHERE tag IS DISTINCT FROM lower(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')))
 UNION ALL SELECT 'postlinks', 'repeated_row', (SELECT n FROM rp)
 UNION ALL SELECT 'postlinks', 'source_missing',
   (SELECT count(*) FROM postlinks p WHERE NOT EXISTS (SELECT 1 FROM qids WHERE qids.id = p.post_id))
