@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qamatch.operators.features import dot, explode_nonzero
@@ -262,6 +262,6 @@ def max_classes_per_tag(models: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def apply_models(spark: SparkSession, rows: DataFrame, models: DataFrame) -> DataFrame:
+def apply_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Long-form scores of ``rows`` under a saved or freshly fitted coefficient table."""
     return scores_long(score(rows, models))

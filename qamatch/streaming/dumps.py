@@ -133,9 +133,6 @@ def link_dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return xml_dumps.split_lines(files)
 
 
-LINK_LOG_COLUMNS = [*merge.LINK_COLUMNS, "_version"]
-
-
 def _link_versions(lines: DataFrame) -> DataFrame:
     return (
         xml_dumps.typed_links(xml_dumps.row_records(lines))
