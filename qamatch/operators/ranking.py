@@ -55,6 +55,23 @@ def rank_by_class(ranks: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per class: mean predicted probability over a tag's test rows against the class's share.
+
+    ``scores``: long-form ``(tag, id, answer_id, label, probability)``; the
+    true label of a row comes from ``labels`` by its answer id.  A well
+    calibrated one-vs-rest model has ``mean_probability`` close to
+    ``observed_share``.
+    """
+    truth = labels.select("tag", "answer_id", F.col("label").alias("true_label"))
+    rows = scores.join(truth, ["tag", "answer_id"])
+    return rows.groupBy("tag", "label").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum((F.col("label") == F.col("true_label")).cast("long")).alias("n_pos"),
+        F.avg("probability").alias("mean_probability"),
+    ).withColumn("observed_share", F.col("n_pos") / F.col("n_test"))
+
+
 def ranked_candidates(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """Every class of a row's tag by descending probability, lower label first on ties.
 

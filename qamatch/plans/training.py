@@ -417,6 +417,17 @@ def rank_answers_new_questions(spark: SparkSession, root: str) -> DataFrame:
     return ranking.ranked_candidates(probs, models.select("tag", "label", "answer_id"))
 
 
+def model_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How over-confident the trained one-vs-rest models are, per tag and class."""
+    d = materialise_corpus(spark, root, TrainingConfig())
+    path = scratch_path(spark, "models")
+    fit_models(d, model_dir=path)
+    scores = model.scores_long(model.score(d.test_features, spark.read.parquet(path)))
+    return ranking.calibration(scores, d.labels).join(
+        d.labels.select("tag", "label", "answer_id"), ["tag", "label"]
+    ).select("tag", "label", "answer_id", "n_test", "n_pos", "mean_probability", "observed_share")
+
+
 def top_answers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` best-ranked known answers for each newly asked question and tag."""
     return rank_answers_new_questions(spark, root).where(F.col("position") <= k)
