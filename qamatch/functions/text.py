@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 # Default cleaning: code blocks (across lines), any tag, and bare URLs, each
 # replaced by one space so the words on either side stay apart.
+# White space is spelled out (space, tab, LF, CR, FF, VT) so that every regex
+# engine reads the class the same way.
 FULL_CLEAN_PATTERN = (
-    r"(?s)<pre[^>]*>\s*<code[^>]*>.*?</code>\s*</pre>"
+    r"(?s)<pre[^>]*>[ \t\n\r\f\x0B]*<code[^>]*>.*?</code>[ \t\n\r\f\x0B]*</pre>"
     r"|<[^>]+>"
-    r"|https?://[^\s<]*"
+    r"|https?://[^ \t\n\r\f\x0B<]*"
 )
 
 # Markup-only cleaning: a code block on one line and any tag, removed outright.

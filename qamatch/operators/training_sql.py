@@ -92,7 +92,10 @@ LEFT JOIN tot ON tot.tag = g.tag LEFT JOIN leak ON leak.tag = g.tag
 """
 
 # Text cleaning, as in ``qamatch.functions.text``.
-_FULL = r"(?s)<pre[^>]*>\s*<code[^>]*>.*?</code>\s*</pre>|<[^>]+>|https?://[^\s<]*"
+_FULL = (
+    r"(?s)<pre[^>]*>[ \t\n\r\f\x0B]*<code[^>]*>.*?</code>[ \t\n\r\f\x0B]*</pre>"
+    r"|<[^>]+>|https?://[^ \t\n\r\f\x0B<]*"
+)
 _MARKUP = r"<pre><code>.*?</code></pre>|<[^>]+>"
 _SEPARATORS = r"[ \t\n\r\f\x0B]+"
 

@@ -101,3 +101,26 @@ def test_empty_text_has_no_tf_rows(spark):
     tf = features.with_tf(features.with_terms(df))
     long = features.explode_nonzero(tf, "tf", "v", ["id"]).collect()
     assert {r.id for r in long} == {3}
+
+
+def test_cleaning_agrees_with_sql_on_unusual_white_space(spark):
+    import duckdb
+
+    # Made-up bodies with vertical tabs, form feeds and CRLF around code blocks and URLs.
+    bodies = [
+        "<pre>\x0b<code>a\r\nb</code>\x0c</pre>x http://u.org/p\x0bq",
+        "<p>T\x0bo</p><pre class='x'><code>1</code>\t</pre> https://e.org<br/>z",
+        "<pre><code>one line</code></pre>  <pre><code>two\nlines</code></pre>",
+    ]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [
+        (r.c, tuple(r.t))
+        for r in df.select(
+            text.clean_text("body").alias("c"), text.tokenize(text.clean_text("body")).alias("t")
+        ).collect()
+    ]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE questions AS SELECT * FROM (VALUES (1, ?), (2, ?), (3, ?)) v(id, body)", bodies)
+    clean = dict(con.execute(training_sql.CLEAN_TEXT_SQL).fetchall())
+    tokens = dict(con.execute(training_sql.TOKENIZE_SQL).fetchall())
+    assert got == [(clean[i + 1], tuple(tokens[i + 1])) for i in range(3)]
