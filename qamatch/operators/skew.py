@@ -10,7 +10,8 @@ links to one task.  ``join_hot_keys`` splits the join instead:
 * rows of ``right`` for those keys are broadcast, which is safe when ``right``
   has a bounded number of rows per key (the caller states that bound), and the
   hot rows of ``left`` join them where they are, without a shuffle;
-* every other row takes the ordinary shuffle join.
+* every other row takes the ordinary shuffle join; with no hot key the join is
+  planned exactly as a plain join.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ DEFAULT_MIN_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(left: DataFrame, key: str, min_rows: int, max_hot_keys: int) -> DataFrame:
-    """Keys of ``left`` with at least ``min_rows`` rows, the heaviest ``max_hot_keys`` of them."""
+def hot_keys(left: DataFrame, key: str, min_rows: int, max_hot_keys: int) -> list:
+    """Keys of ``left`` with at least ``min_rows`` rows, the heaviest ``max_hot_keys`` of them.
+
+    The count is combined map-side; at most ``max_hot_keys`` values reach the
+    driver, so the list is bounded whatever the data size.
+    """
     counts = (
         left.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -32,7 +37,8 @@ def hot_keys(left: DataFrame, key: str, min_rows: int, max_hot_keys: int) -> Dat
     )
     # A top-k by row count bounds the broadcast; keys beyond it take the
     # ordinary join path, so the result is the same.
-    return counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(max_hot_keys).select(key)
+    top = counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(max_hot_keys)
+    return [row[key] for row in top.select(key).collect()]
 
 
 def join_hot_keys(
@@ -45,10 +51,13 @@ def join_hot_keys(
     """Inner join on ``key`` that broadcasts ``right``'s rows of the hottest keys.
 
     ``right`` must hold a bounded number of rows per key: the broadcast side is
-    at most ``max_hot_keys`` times that bound.
+    at most ``max_hot_keys`` times that bound.  Without hot keys this is the
+    ordinary join.
     """
-    hot = F.broadcast(hot_keys(left, key, min_rows, max_hot_keys))
-    left_hot = left.join(hot, key, "left_semi")
-    left_cold = left.join(hot, key, "left_anti")
-    right_hot = right.join(hot, key, "left_semi")
-    return left_hot.join(F.broadcast(right_hot), key).unionByName(left_cold.join(right, key))
+    hot = hot_keys(left, key, min_rows, max_hot_keys)
+    if not hot:
+        return left.join(right, key)
+    is_hot = F.col(key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key)
+    cold_part = left.where(~is_hot).join(right.where(~is_hot), key)
+    return hot_part.unionByName(cold_part)
