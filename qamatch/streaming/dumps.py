@@ -54,7 +54,17 @@ def _relative_path(path_col, landing_dir: str):
 # ------------------------------------------------------------------ question dumps
 
 
-def question_dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+# File sources skip files much older than the newest file seen (7 days by
+# default); dump deliveries of old months must still be read.
+DEFAULT_MAX_FILE_AGE = "3650d"
+
+
+def question_dump_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    files_per_batch: int = 1,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Question dump files (``Questions-*.csv``) as they land, oldest file first."""
     return (
         spark.readStream.format("binaryFile")
@@ -62,6 +72,7 @@ def question_dump_stream(spark: SparkSession, landing_dir: str, files_per_batch:
         .option("pathGlobFilter", "Questions-*.csv")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .load(landing_dir)
         .select(
             _relative_path(F.col("path"), landing_dir).alias("path"),
@@ -118,7 +129,12 @@ def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
 # ------------------------------------------------------------------ XML link dumps
 
 
-def link_dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def link_dump_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    files_per_batch: int = 1,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Lines of link dump files (``*.xml``) as they land, with file path and line number."""
     files = (
         spark.readStream.format("text")
@@ -127,6 +143,7 @@ def link_dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
         .option("pathGlobFilter", "*.xml")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .load(landing_dir)
         .select(_relative_path(F.col("_metadata.file_path"), landing_dir).alias("file"), "value")
     )
