@@ -120,3 +120,63 @@ def test_fitted_models_separate_their_classes(spark, sf001):
 def test_single_tag_needs_two_classes(spark, sf001):
     with pytest.raises(ValueError, match="at least two"):
         training.evaluate(spark, sf001, ("java",), require_two_classes=True)
+
+
+def _newton_logistic(x, y, w, reg, iters=50):
+    """Weighted L2 logistic regression by Newton's method (intercept not penalised)."""
+    n, d = x.shape
+    xb = np.hstack([x, np.ones((n, 1))])
+    beta = np.zeros(d + 1)
+    total = w.sum()
+    penalty = np.diag([reg] * d + [0.0])
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-xb @ beta))
+        grad = xb.T @ (w * (p - y)) / total + penalty @ beta
+        hess = (xb * (w * p * (1 - p))[:, None]).T @ xb / total + penalty
+        beta -= np.linalg.solve(hess, grad)
+    return beta[:d], beta[d]
+
+
+def test_fits_match_numpy_newton(spark):
+    rng = np.random.default_rng(7)
+    n, d = 60, 5
+    # Made-up features for three overlapping classes of one tag.
+    labels = np.repeat([0, 1, 2], [30, 20, 10])
+    x = rng.normal(size=(n, d)) + labels[:, None] * np.array([0.8, -0.5, 0.0, 0.3, 0.1])
+    feats = spark.createDataFrame(
+        [("t", int(l), [float(v) for v in row]) for l, row in zip(labels, x)],
+        "tag string, label int, features array<double>",
+    )
+    sizes = {0: 30, 1: 20, 2: 10}
+    weights = spark.createDataFrame(
+        [("t", k, 1000 + k, (n - p) / n, p / n) for k, p in sizes.items()],
+        "tag string, label int, answer_id bigint, pos_weight double, neg_weight double",
+    )
+    settings = model.FitSettings(reg_param=0.05, standardization=False, max_iter=100)
+    fitted = {r.label: r for r in model.fit_one_vs_rest(feats, weights, settings).collect()}
+    for k, p in sizes.items():
+        y = (labels == k).astype(float)
+        w = np.where(y == 1, (n - p) / n, p / n)
+        coef, intercept = _newton_logistic(x, y, w, 0.05)
+        assert np.allclose(fitted[k].coef, coef, atol=2e-4)
+        assert fitted[k].intercept == pytest.approx(intercept, abs=2e-4)
+        assert fitted[k].answer_id == 1000 + k
+
+
+def test_ranks_are_a_permutation(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for case in range(150):
+        k = int(rng.integers(1, 9))
+        # Few distinct values, so many ties.
+        probs = [float(v) for v in rng.choice([0.0, 0.25, 0.5, 1.0], size=k)]
+        rows += [(case, probs, label) for label in range(k)]
+    df = spark.createDataFrame(rows, "case int, probs array<double>, label int")
+    ranked = df.select("case", "probs", ranking.rank_in_array(F.col("probs"), F.col("label")).alias("r"))
+    by_case = {}
+    for r in ranked.collect():
+        by_case.setdefault(r.case, (r.probs, []))[1].append(r.r)
+    for probs, ranks in by_case.values():
+        assert sorted(ranks) == list(range(1, len(probs) + 1))
+        order = sorted(range(len(probs)), key=lambda i: (-probs[i], i))
+        assert [ranks[i] for i in order] == list(range(1, len(probs) + 1))
