@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamatch import ALLOWED_TAGS
-from qamatch.operators import corpus, features, model, ranking, split
+from qamatch.functions import text
+from qamatch.operators import corpus, features, merge, model, ranking, split
+from qamatch.sources import csv_dumps
 from qamatch.sources.sinks import write_text_lines
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
@@ -200,31 +202,26 @@ def _distinct_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Question bodies without code blocks, tags and URLs."""
-    from qamatch.functions.text import clean_text as clean
-
-    return _distinct_bodies(spark, root).select("id", clean("body", "full").alias("clean"))
+    return _distinct_bodies(spark, root).select("id", text.clean_text("body", "full").alias("clean"))
 
 
 def clean_text_markup_only(spark: SparkSession, root: str) -> DataFrame:
     """Question bodies with single-line code blocks and tags removed only."""
-    from qamatch.functions.text import clean_text as clean
-
-    return _distinct_bodies(spark, root).select("id", clean("body", "markup_only").alias("clean"))
+    return _distinct_bodies(spark, root).select(
+        "id", text.clean_text("body", "markup_only").alias("clean")
+    )
 
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
     """Lower-case white-space tokens of each cleaned question body."""
-    from qamatch.functions.text import clean_text as clean
-    from qamatch.functions.text import tokenize as tok
-
-    return _distinct_bodies(spark, root).select("id", tok(clean("body")).alias("tokens"))
+    return _distinct_bodies(spark, root).select(
+        "id", text.tokenize(text.clean_text("body")).alias("tokens")
+    )
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each question without English stop words."""
-    from qamatch.functions.text import terms
-
-    return _distinct_bodies(spark, root).select("id", terms("body").alias("tokens"))
+    return _distinct_bodies(spark, root).select("id", text.terms("body").alias("tokens"))
 
 
 def hashed_tf(spark: SparkSession, root: str, num_terms: int = features.DEFAULT_NUM_TERMS) -> DataFrame:
@@ -386,9 +383,6 @@ def rank_answers_new_questions(spark: SparkSession, root: str) -> DataFrame:
     pipeline and the tag's training IDF, then every class of the tag's trained
     one-vs-rest models is scored and ranked.
     """
-    from qamatch.operators import merge
-    from qamatch.sources import csv_dumps
-
     cfg = TrainingConfig()
     d = materialise_corpus(spark, root, cfg)
     model_path = scratch_path(spark, "models")

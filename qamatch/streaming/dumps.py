@@ -118,11 +118,14 @@ def current_questions(spark: SparkSession, staged_questions: DataFrame, work_dir
 
 
 def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Logged batches at ``path`` (a StructType or DDL schema); empty before the first batch."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
+        # The batch folders add a ``batch_id`` column; keep the logged columns.
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
     except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+        if "PATH_NOT_FOUND" in str(err):
+            return empty
         raise
 
 
@@ -228,9 +231,7 @@ _LABELLED_SCHEMA = (
 
 def current_links(spark: SparkSession, work_dir: str) -> DataFrame:
     """Latest state of every link id seen in the stream."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    logged = _read_log(spark, join_path(work_dir, "link_updates"), _parse_datatype_string(_LINK_SCHEMA))
+    logged = _read_log(spark, join_path(work_dir, "link_updates"), _LINK_SCHEMA)
     return latest_by_key_with_version(logged)
 
 
@@ -248,10 +249,8 @@ def labelled_duplicates(spark: SparkSession, work_dir: str) -> DataFrame:
     Rows were labelled per version as the stream ran; a row counts only when it
     came from its link's final version, and each (tag, id, answer_id) once.
     """
-    from pyspark.sql.types import _parse_datatype_string
-
     final = current_links(spark, work_dir).where(F.col("link_type_id") == corpus.DUPLICATE_LINK)
-    rows = _read_log(spark, join_path(work_dir, "labelled"), _parse_datatype_string(_LABELLED_SCHEMA))
+    rows = _read_log(spark, join_path(work_dir, "labelled"), _LABELLED_SCHEMA)
     return (
         rows.join(
             final.select(F.col("id").alias("link_id"), "_version"), ["link_id", "_version"], "left_semi"
