@@ -102,13 +102,16 @@ def ingest_xml_links(lines: DataFrame, store_dir: str, batch_size: int = 50_000)
 
     The store is partitioned by source file and each run overwrites only the
     partitions of the files it loads (dynamic partition overwrite), so a rerun
-    after a stop, or a file sent again, never doubles a record.  Malformed lines
-    go to ``<store_dir>/_quarantine``.  Files hold at most ``batch_size`` rows.
+    after a stop, or a file sent again, never doubles a record.  Rows are
+    range-partitioned on ``(source_file, line_no)``, so a large dump file is
+    written by several tasks.  Malformed lines go to ``<store_dir>/_quarantine``.
+    Files hold at most ``batch_size`` rows.
     """
     links = xml_dumps.typed_links(xml_dumps.row_records(lines))
     (
         links.withColumn("source_file", F.col("file"))
-        .repartition("source_file")
+        .repartitionByRange("source_file", "line_no")
+        .sortWithinPartitions("source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", int(batch_size))

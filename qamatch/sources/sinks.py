@@ -18,8 +18,10 @@ def write_corpus(corpus_df: DataFrame, out_dir: str, overwrite: bool = False) ->
 
     ``corpus_df`` carries a ``kind`` column ('original' or 'duplicate'); each kind
     becomes ``<out_dir>/originals`` or ``<out_dir>/duplicates`` without it.  An
-    existing output is refused unless ``overwrite`` is set.  Rows are clustered
-    by tag before writing so each task writes few files per tag directory.
+    existing output is refused unless ``overwrite`` is set.  Rows are
+    range-partitioned on ``(tag, id)`` before writing: each task holds a
+    contiguous slice, so it writes into one or two tag directories, and a tag
+    holding a large share of the rows is still spread over many tasks.
     """
     mode = "overwrite" if overwrite else "errorifexists"
     paths = {}
@@ -28,7 +30,7 @@ def write_corpus(corpus_df: DataFrame, out_dir: str, overwrite: bool = False) ->
         (
             corpus_df.where(F.col("kind") == kind)
             .select(*CORPUS_COLUMNS)
-            .repartition("tag", "id")
+            .repartitionByRange("tag", "id")
             .sortWithinPartitions("tag")
             .write.mode(mode)
             .partitionBy("tag")
