@@ -107,5 +107,5 @@ def run_report_lines(threshold: int, num_terms: int, num_classes: int, avg_rank)
         f"Minimum number of questions linked to an answer: {threshold}",
         f"Number of terms: {num_terms}",
         f"Number of answer classes: {num_classes}",
-        f"Average rank: {avg_rank}",
+        f"Average rank: {'null' if avg_rank is None else avg_rank}",
     ]
