@@ -2,9 +2,10 @@
 
 Terms are hashed into ``num_terms`` buckets with Spark ML's ``HashingTF``
 (MurmurHash3 x86 32-bit, seed 42, over UTF-8 bytes, non-negative modulo).
-Term frequencies are kept as a dense ``array<double>`` of ``num_terms``
-entries, which is small for the few hundred buckets this model uses and lets
-every later step (IDF scaling, scoring) stay a plain array expression.
+Term frequencies are stored as the sparse vectors ``HashingTF`` produces and
+expanded to a dense ``array<double>`` of ``num_terms`` entries only inside the
+tasks that use them, so IDF scaling and scoring stay plain array expressions
+while stored tables hold just the non-zero counts.
 
 Inverse document frequencies are fitted per tag on training rows only:
 ``idf = ln((n_rows + 1) / (df + 1))``, the same law as Spark ML's ``IDF``.  One
@@ -28,10 +29,21 @@ def with_terms(df: DataFrame, text_col: str = "text", mode: str = "full") -> Dat
     return df.withColumn("terms", terms(text_col, mode))
 
 
+def with_tf_vector(
+    df: DataFrame, num_terms: int = DEFAULT_NUM_TERMS, terms_col: str = "terms"
+) -> DataFrame:
+    """Add ``tf_vec``: raw hashed term counts as a sparse ML vector (compact to store)."""
+    return HashingTF(numFeatures=num_terms, inputCol=terms_col, outputCol="tf_vec").transform(df)
+
+
+def expand_tf(df: DataFrame) -> DataFrame:
+    """Replace the sparse ``tf_vec`` by ``tf``, the same counts as ``array<double>``."""
+    return df.withColumn("tf", vector_to_array("tf_vec")).drop("tf_vec")
+
+
 def with_tf(df: DataFrame, num_terms: int = DEFAULT_NUM_TERMS, terms_col: str = "terms") -> DataFrame:
     """Add ``tf``: raw hashed term counts as ``array<double>`` of ``num_terms``."""
-    hashed = HashingTF(numFeatures=num_terms, inputCol=terms_col, outputCol="_tf_vec").transform(df)
-    return hashed.withColumn("tf", vector_to_array("_tf_vec")).drop("_tf_vec")
+    return expand_tf(with_tf_vector(df, num_terms, terms_col))
 
 
 def explode_nonzero(df: DataFrame, array_col: str, value_name: str, keys: list[str]) -> DataFrame:

@@ -80,11 +80,12 @@ def prepare_from_corpus(
     test_rows = split.supported_rows(split.test_rows(split_df), classes)
 
     def featurise(rows: DataFrame) -> DataFrame:
-        return features.with_tf(features.with_terms(rows), config.num_terms)
+        return features.with_tf_vector(features.with_terms(rows), config.num_terms).drop("terms")
 
     train_tf = featurise(train_rows)
     test_tf = featurise(test_rows)
     if materialise_dir is not None:
+        # Stored as sparse vectors: a few dozen non-zero counts per row.
         labels = stored_table(labels, join_path(materialise_dir, "labels"))
         stored = stored_table(
             train_tf.withColumn("split", F.lit("train")).unionByName(
@@ -95,6 +96,8 @@ def prepare_from_corpus(
         )
         train_tf = stored.where(F.col("split") == "train").drop("split")
         test_tf = stored.where(F.col("split") == "test").drop("split")
+    train_tf = features.expand_tf(train_tf)
+    test_tf = features.expand_tf(test_tf)
     idf_long = features.idf_weights(train_tf, config.num_terms)
     if materialise_dir is not None:
         idf_long = stored_table(idf_long, join_path(materialise_dir, "idf"))
