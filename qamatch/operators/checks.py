@@ -106,46 +106,61 @@ def staged_table_checks(
 ) -> DataFrame:
     """Count the rows breaking each rule of ``CHECK_RULES``; zero counts included.
 
-    With ``reject_dir`` the offending rows are written aside, one dataset per
-    table partitioned by rule (``<reject_dir>/<table>/rule=<rule>``), with
-    repeated rows once each and their ``n_extra`` copies in
-    ``<reject_dir>/<table>_repeated``; the counts are then read back from what
-    was written, so the checks run once.
+    With ``reject_dir`` the offending rows are written aside first, as one
+    reject store for all four tables: ``<reject_dir>/rows`` holds each offending
+    row as JSON text, partitioned by ``table_name`` and ``rule``, and
+    ``<reject_dir>/repeated`` each repeated row once with its ``n_extra``
+    copies.  The counts are then read back from what was written, so the checks
+    run once, in two jobs whose table branches run side by side.
     """
     spark = questions.sparkSession
     raw = {"questions": questions, "answers": answers, "tags": tags, "postlinks": postlinks}
     flagged = flagged_rows(questions, answers, tags, postlinks)
-    parts = []
+    broken_parts, repeated_parts = [], []
     for table, df in flagged.items():
         rules = [r for tb, r in CHECK_RULES if tb == table and r != "repeated_row"]
-        broken = _broken_rules(df, rules)
-        repeated = _repeated(raw[table])
-        if reject_dir is not None:
-            broken.write.mode("overwrite").partitionBy("rule").parquet(join_path(reject_dir, table))
-            broken = spark.read.schema(broken.schema).parquet(join_path(reject_dir, table))
-            repeated.write.mode("overwrite").parquet(join_path(reject_dir, f"{table}_repeated"))
-            repeated = spark.read.schema(repeated.schema).parquet(
-                join_path(reject_dir, f"{table}_repeated")
-            )
-        parts.append(
-            broken.groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(table).alias("table_name"), "rule", "n_rows"
+        columns = raw[table].columns
+        broken_parts.append(
+            _broken_rules(df, rules).select(
+                F.lit(table).alias("table_name"),
+                "rule",
+                F.to_json(F.struct(*columns)).alias("row"),
             )
         )
-        parts.append(
-            repeated.agg(F.sum("n_extra").alias("n_rows")).select(
-                F.lit(table).alias("table_name"), F.lit("repeated_row").alias("rule"), "n_rows"
+        repeated_parts.append(
+            _repeated(raw[table]).select(
+                F.lit(table).alias("table_name"),
+                F.to_json(F.struct(*columns)).alias("row"),
+                "n_extra",
             )
         )
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
+    broken = _union(broken_parts)
+    repeated = _union(repeated_parts)
+    if reject_dir is not None:
+        rows_path = join_path(reject_dir, "rows")
+        broken.write.mode("overwrite").partitionBy("table_name", "rule").parquet(rows_path)
+        broken = spark.read.schema(broken.schema).parquet(rows_path)
+        repeated_path = join_path(reject_dir, "repeated")
+        repeated.write.mode("overwrite").partitionBy("table_name").parquet(repeated_path)
+        repeated = spark.read.schema(repeated.schema).parquet(repeated_path)
+    counts = broken.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n_rows")).unionByName(
+        repeated.groupBy("table_name")
+        .agg(F.sum("n_extra").alias("n_rows"))
+        .select("table_name", F.lit("repeated_row").alias("rule"), "n_rows")
+    )
     grid = spark.createDataFrame(list(CHECK_RULES), "table_name string, rule string")
     return F.broadcast(grid).join(counts, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def link_integrity_report(
     questions: DataFrame,
     answers: DataFrame,

@@ -120,9 +120,13 @@ def test_staged_checks_write_offending_rows(spark, sf0001, tmp_out):
         for r in corpus_jobs.staged_table_checks(spark, sf0001, reject_dir=tmp_out).collect()
     }
     assert len(counts) == 13
-    written = spark.read.parquet(f"{tmp_out}/answers").where("rule = 'orphan'").count()
+    rows = spark.read.parquet(f"{tmp_out}/rows")
+    written = rows.where("table_name = 'answers' AND rule = 'orphan'").count()
     assert written == counts[("answers", "orphan")]
-    extra = spark.read.parquet(f"{tmp_out}/questions_repeated").groupBy().sum("n_extra").first()[0]
+    sample = rows.where("table_name = 'answers' AND rule = 'orphan'").select("row").first()
+    assert sample is None or '"parent_id"' in sample.row
+    repeated = spark.read.parquet(f"{tmp_out}/repeated").where("table_name = 'questions'")
+    extra = repeated.groupBy().sum("n_extra").first()[0]
     assert (extra or 0) == counts[("questions", "repeated_row")]
 
 
