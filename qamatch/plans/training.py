@@ -122,14 +122,15 @@ def prepare_from_corpus(
 
 
 def _stored_corpus(spark: SparkSession, root: str, config: TrainingConfig, path: str):
+    """Both corpora written in one job, partitioned by kind, and read back."""
     s = read_staged(spark, root)
-    orig = stored_table(
-        corpus.originals(s.questions, s.answers, s.tags, config.tags), join_path(path, "o")
-    )
-    dup = stored_table(
-        corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks, config.tags),
-        join_path(path, "d"),
+    both = stored_table(
+        corpus.corpus(s.questions, s.answers, s.tags, s.postlinks, config.tags),
+        join_path(path, "corpus"),
+        partition_by="kind",
     )
+    orig = both.where(F.col("kind") == "original").drop("kind")
+    dup = both.where(F.col("kind") == "duplicate").drop("kind")
     return orig, dup
 
 
