@@ -17,7 +17,7 @@ from qamatch import ALLOWED_TAGS
 from qamatch.functions import text
 from qamatch.operators import corpus, features, merge, model, ranking, split
 from qamatch.sources import csv_dumps
-from qamatch.sources.sinks import write_text_lines
+from qamatch.sources.sinks import write_reports
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
 
@@ -485,17 +485,13 @@ def evaluate(
         r["tag"]: r["average_rank"]
         for r in ranks.groupBy("tag").agg(F.avg("rank").alias("average_rank")).collect()
     }
-    out_dir = report_dir or scratch_path(spark, "reports")
-    rows = []
+    rows, reports = [], {}
     for tag in cfg.tags:
         k = class_counts.get(tag, 0)
         avg = averages.get(tag) if k >= 2 else None
-        write_text_lines(
-            spark,
-            ranking.run_report_lines(cfg.threshold, cfg.num_terms, k, avg),
-            join_path(out_dir, f"tag={tag}"),
-        )
+        reports[tag] = ranking.run_report_lines(cfg.threshold, cfg.num_terms, k, avg)
         rows.append((tag, cfg.threshold, cfg.num_terms, k, avg))
+    write_reports(spark, reports, report_dir or scratch_path(spark, "reports"))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

@@ -61,6 +61,24 @@ def write_text_lines(spark: SparkSession, lines: Sequence[str], path: str) -> Da
     return df
 
 
+def write_reports(spark: SparkSession, reports: dict[str, Sequence[str]], path: str) -> None:
+    """Write one text report per tag, ``<path>/tag=<tag>/part-*.txt``, in one job.
+
+    The report lines are few (a handful per tag), so one task writes them all,
+    in line order.
+    """
+    rows = [(tag, i + 1, line) for tag, lines in reports.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "tag string, line_no int, line string")
+    (
+        df.coalesce(1)
+        .sortWithinPartitions("tag", "line_no")
+        .select("tag", "line")
+        .write.mode("errorifexists")
+        .partitionBy("tag")
+        .text(path)
+    )
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (an earlier load is dropped)."""
     df.write.mode("overwrite").parquet(path)

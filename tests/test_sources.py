@@ -102,3 +102,12 @@ def test_text_report(spark, tmp_out):
     lines = ["a: 1", "b: 2", "c: 3", "d: 4"]
     sinks.write_text_lines(spark, lines, f"{tmp_out}/r")
     assert [r.value for r in spark.read.text(f"{tmp_out}/r").collect()] == lines
+
+
+def test_reports_one_file_per_tag(spark, tmp_out):
+    reports = {"java": ["a 1", "b 2", "c 3", "d 4"], "python": ["w", "x", "y", "z"]}
+    sinks.write_reports(spark, reports, f"{tmp_out}/reports")
+    for tag, lines in reports.items():
+        back = spark.read.text(f"{tmp_out}/reports/tag={tag}")
+        assert back.rdd.getNumPartitions() == 1
+        assert [r.value for r in back.collect()] == lines
