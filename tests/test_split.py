@@ -90,3 +90,21 @@ def test_union_by_name_keeps_identical_rows_once(spark):
                               "tag string, text string, date timestamp_ntz, answer_id bigint, id bigint")
     rows = sorted((r.id, r.answer_id, r.text) for r in split.training_union(a, b).collect())
     assert rows == [(1, 5, "x"), (2, 6, "y")]
+
+
+def test_results_do_not_depend_on_runtime_settings(spark, odd):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for name, sql in CASES[:3]:
+            assert_same_rows(getattr(training, name)(spark, odd), sql, odd)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
