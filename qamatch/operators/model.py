@@ -19,7 +19,6 @@ rows may share one tag) is spread over many tasks.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -110,7 +109,10 @@ def fit_one_vs_rest(
             [float(x) for x in model.coefficients.toArray()],
         )
 
-    workers = settings.parallelism or min(len(problems), max(2, (os.cpu_count() or 4)))
+    # Each fit runs its own small jobs; run enough of them side by side to keep
+    # the cluster busy, but never more driver threads than useful.
+    default_workers = max(2, min(32, spark.sparkContext.defaultParallelism // 2))
+    workers = min(len(problems), settings.parallelism or default_workers)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(fit, problems))
     models = spark.createDataFrame(rows, MODEL_SCHEMA)
