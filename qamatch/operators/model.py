@@ -111,7 +111,7 @@ def fit_one_vs_rest(
 
     # Each fit runs its own small jobs; run enough of them side by side to keep
     # the cluster busy, but never more driver threads than useful.
-    default_workers = max(2, min(32, spark.sparkContext.defaultParallelism // 2))
+    default_workers = max(2, min(32, spark.sparkContext.defaultParallelism))
     workers = min(len(problems), settings.parallelism or default_workers)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(fit, problems))
