@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.functions.dates import parse_creation_date
 from qamatch.operators.corpus import DUPLICATE_LINK, allowed_tags, duplicate_link_pairs, question_ids
+from qamatch.operators.skew import DEFAULT_MIN_ROWS, join_hot_keys
 from qamatch.session import join_path
 
 # (table, rule) pairs reported by ``staged_table_checks``, in report order.
@@ -167,6 +168,7 @@ def link_integrity_report(
     tags: DataFrame,
     postlinks: DataFrame,
     allowed: Sequence[str] = ALLOWED_TAGS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Why distinct duplicate links drop out of the corpus, one row per status.
 
@@ -191,9 +193,11 @@ def link_integrity_report(
         "answered",
         "tagged",
     )
+    # Links gather on a few originals; their profile rows (one per id) are
+    # broadcast and only the other links are shuffled.
     status = (
-        pairs.join(src, "post_id", "left")
-        .join(tgt, "related_post_id", "left")
+        join_hot_keys(pairs.join(src, "post_id", "left"), tgt, "related_post_id", how="left",
+                      min_rows=hot_min_rows)
         .select(
             F.when(F.col("src_known").isNull(), "source_missing")
             .when(F.col("tgt_known").isNull(), "target_missing")

@@ -47,17 +47,20 @@ def join_hot_keys(
     key: str,
     min_rows: int = DEFAULT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on ``key`` that broadcasts ``right``'s rows of the hottest keys.
+    """Join on ``key`` (``how`` 'inner' or 'left') that broadcasts ``right``'s rows of the hottest keys.
 
     ``right`` must hold a bounded number of rows per key: the broadcast side is
     at most ``max_hot_keys`` times that bound.  Without hot keys this is the
-    ordinary join.
+    ordinary join.  Rows of ``left`` with a null key take the ordinary path.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     hot = hot_keys(left, key, min_rows, max_hot_keys)
     if not hot:
-        return left.join(right, key)
-    is_hot = F.col(key).isin(hot)
-    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key)
-    cold_part = left.where(~is_hot).join(right.where(~is_hot), key)
+        return left.join(right, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    cold_part = left.where(~is_hot).join(right.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)

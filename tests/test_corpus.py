@@ -140,3 +140,12 @@ def test_hot_originals_join_equals_plain_join(spark, sf001):
     hot = corpus.duplicate_link_pairs(s.postlinks).groupBy("related_post_id").count().where("count >= 3")
     assert hot.count() > 0
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_hot_originals_in_integrity_report(spark, odd):
+    from qamatch.sources.staged import read_staged
+
+    s = read_staged(spark, odd)
+    plain = checks.link_integrity_report(s.questions, s.answers, s.tags, s.postlinks, hot_min_rows=10**12)
+    split = checks.link_integrity_report(s.questions, s.answers, s.tags, s.postlinks, hot_min_rows=2)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
