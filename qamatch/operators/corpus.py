@@ -62,7 +62,9 @@ def attach_text(labelled: DataFrame, questions: DataFrame, key: str = "id") -> D
     reuses the join's partitioning and adds no shuffle of the bodies.
     """
     text = question_rows(questions).withColumnRenamed("id", key)
-    return labelled.join(text, key).select(*CORPUS_COLUMNS).distinct()
+    # The narrow labelled rows are the hash-join build side, so the question
+    # rows stream through unsorted.
+    return labelled.hint("shuffle_hash").join(text, key).select(*CORPUS_COLUMNS).distinct()
 
 
 def question_ids(questions: DataFrame) -> DataFrame:
