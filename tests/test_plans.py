@@ -40,3 +40,16 @@ def test_top_k_uses_group_limit(spark, sf001):
     df = corpus_jobs.top_canonical_questions(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text or "WindowGroupLimit" in _plan(df)
+
+
+def test_question_bodies_are_hash_joined_not_sorted(spark, sf001):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(corpus_jobs.duplicates(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    body_join = [line for line in plan.splitlines() if "ShuffledHashJoin" in line]
+    assert body_join, plan
+    # No sort node ever sees the body column.
+    assert not any("Sort [" in line and "body" in line for line in plan.splitlines())
