@@ -167,9 +167,22 @@ def split_leak_check(
 ) -> DataFrame:
     """Test rows whose exact text also occurs among the training rows of the tag."""
     spark = test_df.sparkSession
-    train_texts = training.where(F.col("text").isNotNull()).select("tag", "text").distinct()
+    # Join on a 64-bit hash of the text and confirm with the full text, so the
+    # join keys stay narrow and the result stays exact.
+    train_texts = (
+        training.where(F.col("text").isNotNull())
+        .select("tag", F.xxhash64("text").alias("_h"), F.col("text").alias("_t"))
+        .distinct()
+    )
+    probe = test_df.withColumn("_h", F.xxhash64("text"))
     leaked = (
-        test_df.join(train_texts, ["tag", "text"], "left_semi")
+        probe.join(
+            train_texts,
+            (probe["tag"] == train_texts["tag"])
+            & (probe["_h"] == train_texts["_h"])
+            & (probe["text"] == train_texts["_t"]),
+            "left_semi",
+        )
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("n_text_in_train"))
     )
