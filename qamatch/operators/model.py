@@ -60,7 +60,8 @@ def fit_one_vs_rest(
 ) -> DataFrame:
     """Fit one weighted binary logistic model per ``(tag, label)`` of ``weights``.
 
-    ``features`` holds the training rows ``(tag, label, features array<double>)``;
+    ``features`` holds the training rows ``(tag, label, features)``, the
+    features an ML vector (sparse vectors stay sparse) or an ``array<double>``;
     ``weights`` one row per class with ``pos_weight`` and ``neg_weight``
     (``class_weights``).  With ``class_weight=None`` every row weighs 1.
     Returns the coefficient table; with ``model_dir`` it is also saved there.
@@ -79,11 +80,13 @@ def fit_one_vs_rest(
     train_dir = scratch_path(spark, "ovr-train")
     features.select("tag", "label", "features").write.partitionBy("tag").parquet(train_dir)
 
+    dense_input = features.schema["features"].dataType.simpleString().startswith("array")
+
     def fit(problem) -> tuple:
         data = spark.read.parquet(train_dir).where(F.col("tag") == problem["tag"])
         positive = F.col("label") == problem["label"]
         data = data.select(
-            array_to_vector("features").alias("features"),
+            (array_to_vector("features") if dense_input else F.col("features")).alias("features"),
             positive.cast("double").alias("target"),
             F.when(positive, F.lit(problem["pos_weight"]))
             .otherwise(F.lit(problem["neg_weight"]))
