@@ -71,3 +71,18 @@ def test_xml_ingest_rerun_appends_nothing_twice(spark, sf001, tmp_out):
     first = ingest.xml_postlinks_ingest(spark, sf001, store).count()
     second = ingest.xml_postlinks_ingest(spark, sf001, store).count()
     assert first == second == ingest.postlink_xml_scan(spark, sf001).count()
+
+
+def test_publish_switches_pointer_to_complete_versions(spark, tmp_out):
+    schema = "kind string, id bigint, answer_id bigint, date timestamp_ntz, text string, tag string"
+    first = spark.createDataFrame([("original", 1, 10, None, "a", "java")], schema)
+    second = spark.createDataFrame(
+        [("original", 1, 10, None, "a", "java"), ("duplicate", 2, 10, None, "b", "java")], schema
+    )
+    v1 = ingest.publish_corpus(first, f"{tmp_out}/c")
+    assert ingest.current_corpus(spark, f"{tmp_out}/c").count() == 1
+    v2 = ingest.publish_corpus(second, f"{tmp_out}/c")
+    assert v1 != v2
+    assert sorted(r.id for r in ingest.current_corpus(spark, f"{tmp_out}/c").collect()) == [1, 2]
+    # The earlier version stays readable for anyone still using it.
+    assert spark.read.parquet(f"{v1}/originals").count() == 1
