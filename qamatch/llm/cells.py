@@ -29,7 +29,7 @@ def spread_pairs(members: DataFrame, key: str, item: str, most: int = CELL_ROWS)
 
 
 def map_cells(members: DataFrame, key: str, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Call ``work`` with tables of whole cells and the bounds of each cell's rows."""
+    """Call ``work`` with tables of whole cells and the position of each cell's first row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -39,10 +39,10 @@ def map_cells(members: DataFrame, key: str, work: Callable[[pa.Table, np.ndarray
             names = [held.column(name).to_numpy() for name in (key, "low", "high")]
             cuts = np.flatnonzero(np.logical_or.reduce([values[1:] != values[:-1] for values in names])) + 1
             if len(cuts):
-                yield from work(held.slice(0, cuts[-1]).combine_chunks(), np.r_[0, cuts]).to_batches()
+                yield from work(held.slice(0, cuts[-1]).combine_chunks(), np.r_[0, cuts[:-1]]).to_batches()
                 held = held.slice(cuts[-1])
         if held is not None and len(held):
-            yield from work(held.combine_chunks(), np.array([0, len(held)])).to_batches()
+            yield from work(held.combine_chunks(), np.array([0])).to_batches()
 
     return members.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high").mapInArrow(run, schema)
 
