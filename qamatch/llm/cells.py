@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CELL_ROWS = 512
+CELL_ROWS = 1024
 
 
 def spread_pairs(members: DataFrame, key: str, item: str, most: int = CELL_ROWS) -> DataFrame:

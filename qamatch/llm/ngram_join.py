@@ -170,7 +170,10 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = LEAST
         for batch in batches:
             for words in read_words(batch.column(1), fold=True):
                 sets = list(ngram_sets(words, ngram))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.row, len(sets)), _lists(sets)], names=["id", "grams"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(words.row, len(sets)), _lists(sets), _lists([parity(s) for s in sets])],
+                    names=["id", "grams", "parity"],
+                )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = store(
@@ -205,12 +208,12 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = LEAST
     large = members.where(F.col("members") > PAIR_ROWS)
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(large.select("id")).distinct()
-    grams = store(texts.join(wanted, "doc_id", "left_semi").mapInArrow(list_grams, "id long, grams array<long>"), "ngrams")
+    grams = store(texts.join(wanted, "doc_id", "left_semi").mapInArrow(list_grams, "id long, grams array<long>, parity array<long>"), "ngrams")
     for end in ("a", "b"):
         pairs = pairs.join(grams.select(F.col("id").alias(end), F.col("grams").alias(f"grams_{end}")), end)
     shared_grams = F.size(F.array_intersect("grams_a", "grams_b"))
     links = pairs.where(_alike(shared_grams, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    cells = spread_pairs(large.select("signature", "id"), "signature", "id").join(grams, "id").join(known.select("id", "parity"), "id")
+    cells = spread_pairs(large.select("signature", "id"), "signature", "id").join(grams, "id")
     links = links.unionByName(map_cells(cells, "signature", _compare(percent), "a long, b long"))
 
     components = connected_components(links).withColumnRenamed("node", "id")
