@@ -36,8 +36,8 @@ def spot_signatures(text: Column) -> Column:
     """
     words = F.concat(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     anchors = "|".join(ANCHORS.split())
-    marked = F.regexp_replace(words, rf"(?<![^ ])(?:(?:{anchors}) )+", "\x01")
-    chain = "[^ \x01]+ \x01?" * CHAIN_WORDS
+    marked = F.regexp_replace(words, rf"(?<![^ ])(?:{anchors}) ", "\x01")
+    chain = "[^ \x01]+ \x01*" * CHAIN_WORDS
     chains = F.regexp_extract_all(marked, F.lit(f"\x01(?=({chain}))"), F.lit(1))
     number = lambda word: F.crc32(F.translate(word, "\x01", "").cast("binary"))
     chains = F.array_sort(F.array_distinct(F.transform(chains, number)))
