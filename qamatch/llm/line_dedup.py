@@ -48,7 +48,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     input.  The copy with the smallest ``doc_id``, then line, stays.  Chunks are
     matched by hash and removed only if their bytes equal those of the copy that
     stays.  Blank chunks, null texts and rows without an id are left alone; rows
-    that share an id are treated as one document.  No row is dropped.
+    that share an id are treated as one document.  No row is dropped.  The texts are
+    merge-joined at every size, so that no list of chunks is ever broadcast.
     """
     chunks = F.filter(
         line_chunks(F.col("text")), lambda c: (c["lines"] >= LEAST_LINES) & (F.length(F.trim(F.translate(c["text"], "\n\r\t", ""))) > 0)
@@ -64,7 +65,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         ),
         "repeated-chunks",
     )
-    found = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+    found = docs.select("doc_id", "text").hint("merge").join(wanted, "doc_id").select(
         "doc_id", "wanted", F.explode(chunks).alias("c")
     ).select("doc_id", "c.*", F.get(F.filter("wanted", lambda w: w["first"] == F.col("c.first")), 0).alias("w")).where("w is not null")
     found = store(found.select("doc_id", "first", "lines", "text", "w.hash", "w.stays"), "chunk-texts")
@@ -82,7 +83,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         return F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~inside(i)), "\n")
 
     none = F.array().cast("array<struct<first:int,lines:int>>")
-    joined = docs.drop("removed").join(removed, "doc_id", "left")
+    joined = docs.drop("removed").hint("merge").join(removed, "doc_id", "left")
     return joined.select(
         *(F.when(F.col("removed").isNull(), F.col(c)).otherwise(rest(F.col(c), F.col("removed"))).alias(c) if c == "text" else F.col(c)
           for c in docs.columns if c != "removed"),
