@@ -77,11 +77,10 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     copies = F.when(place > 0, F.array(F.struct(ranges.alias("range"), F.lit(True).alias("own")), F.struct(
         F.get(target, (place - 1).cast("int")).alias("range"), F.lit(False).alias("own")
     ))).otherwise(F.array(F.struct(ranges.alias("range"), F.lit(True).alias("own"))))
-    dealt = docs.withColumn("_copy", F.explode(copies)).withColumn("_order", order)
-    by_id = Window.partitionBy("_copy.range").orderBy("_copy.own", "_order")
-    for column in columns:
-        dealt = dealt.withColumn(f"next_{column}", F.lag(column).over(by_id))
-    return dealt.where("_copy.own").drop("_copy", "_order")
+    dealt = docs.withColumn("_order", order).select("*", F.inline(copies).alias("_range", "_own"))
+    by_id = Window.partitionBy("_range").orderBy("_own", "_order")
+    followed = dealt.withColumns({f"next_{column}": F.lag(column).over(by_id) for column in columns})
+    return followed.where("_own").drop("_range", "_own", "_order")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
