@@ -24,7 +24,7 @@ from qamatch.functions.dates import parse_creation_date
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"\r\n][^,\r\n]*+)?'
 _RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 RECORD_PATTERN = rf"({_RECORD})(?:\r\n|\n|\r|\z)"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 NULL_MARKER = "NA"
@@ -62,7 +62,7 @@ def file_kind(path: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))

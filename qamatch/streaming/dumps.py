@@ -56,7 +56,7 @@ def _relative_path(path_col, landing_dir: str):
 
 # File sources skip files much older than the newest file seen (7 days by
 # default); dump deliveries of old months must still be read.
-DEFAULT_MAX_FILE_AGE = "3650d"
+DEFAULT_MAX_FILE_AGE = "1000000d"
 
 
 def question_dump_stream(
