@@ -29,16 +29,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of similar ones."""
+    """Keep the first document of each group of similar ones, and documents without an id."""
     groups = ngram_join.join_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count().alias("size"))).select("doc_id", "copies")
-    taken = docs.join(copies.where("copies > 0"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    """Repeat or leave out documents so that the sources meet their target weights; repeated rows count as one document."""
+    key = F.xxhash64("doc_id", "source", "text")
+    sized = docs.groupBy(key.alias("doc_id")).agg(F.first("source").alias("source"), F.sum(mixing.word_count()).alias("size"))
+    copies = mixing.mix_sources(sized).where("copies > 0").select(F.col("doc_id").alias("key"), F.sequence(F.lit(1), "copies").alias("copies"))
+    taken = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")).join(copies, "key")
+    return taken.select("doc", F.explode("copies")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
