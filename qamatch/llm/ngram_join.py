@@ -26,8 +26,8 @@ LEAST_PERCENT = 80
 PAIR_ROWS = 32
 """Candidate groups up to this size are listed as pairs, larger ones compared in cells."""
 PARITY_BITS = 1024
-LIGHT = 2
-"""A part in which a set has fewer n-grams says too little to be a signature."""
+SPARE_PARTS = 4
+"""Parts beyond half as many again as alike sets may differ in; short texts then have enough parts with n-grams."""
 
 
 @cache
@@ -60,23 +60,22 @@ def ngram_sets(words: Words, size: int) -> Iterator[np.ndarray]:
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of a set's share of each part, for its own size band and the next.
 
-    There are more parts than alike sets may differ in, by a seventh and one.
-    A set with no more light parts than that surplus leaves them out: whoever is
-    alike agrees with it on some other part.  A set with more keeps them all, and
-    so does any set that agrees with it on light parts only.
+    There are more parts than alike sets may differ in, by ``1 + spare``, so
+    alike sets agree on more than ``spare`` parts.  Each set leaves out its
+    ``spare`` lightest parts, which say little.  The heaviest part that two alike
+    sets agree on outweighs ``spare`` others in both, so both keep it.
     """
     edges = band_edges(percent)
     band, out = int(np.searchsorted(edges, len(grams))), []
     sums = np.r_[np.uint64(0), np.cumsum(mix(grams), dtype=np.uint64)]
     for level in (band, band + 1):
         apart = most_apart(int(edges[level]), percent)
-        surplus = apart // 7 + 1 if apart else 0
-        parts = apart + 1 + surplus
+        spare = (apart + 1) // 2 + SPARE_PARTS if apart else 0
+        parts = apart + 1 + spare
         cuts = np.searchsorted(grams, _part_edges(parts))
-        count = np.diff(cuts)
         values = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.uint64(level << 32) + np.arange(parts, dtype=np.uint64))
-        heavy = count >= LIGHT
-        out.append(values[heavy] if parts - heavy.sum() <= surplus else values)
+        weight = (np.diff(cuts).astype(np.uint64) << np.uint64(40)) + (values >> np.uint64(24))
+        out.append(values[np.argpartition(weight, spare)[spare:]])
     return np.concatenate(out)
 
 

@@ -55,23 +55,36 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_ngram_join_equals_all_pairs(docs):
+@pytest.mark.parametrize(("ngram", "percent"), [(4, 85), (5, 80), (2, 60)])
+def test_ngram_join_equals_all_pairs(docs, ngram, percent):
     sets = {}
     for row in docs.collect():
         words = words_of((row.text or "").lower())
-        sets[row.doc_id] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[row.doc_id] = {tuple(words[i : i + ngram]) for i in range(max(1, len(words) - ngram + 1))} if words else set()
     root = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(docs, 4, 85).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(docs, ngram, percent).collect()}
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
     assert ngram_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_alike_sets_share_a_signature():
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 60), 300, 2000]:
+        for percent in (60, 80, 85):
+            one = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+            gone = draw.integers(0, size * (100 - percent) // 100 + 1)
+            fresh = draw.integers(0, 1 << 63, ngram_join.most_apart(size, percent) // 2, dtype=np.uint64)
+            other = np.unique(np.r_[draw.permutation(one)[gone:], fresh])
+            if 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other)):
+                assert len(np.intersect1d(ngram_join.signatures(one, percent), ngram_join.signatures(other, percent)))
+
+
 def test_passages_equal_a_scan_in_order(docs):
     seen, want = set(), {}
     for row in docs.orderBy("doc_id").collect():
