@@ -6,6 +6,7 @@ below the shared scratch folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.operators import corpus, merge
 from qamatch.sources import csv_dumps, xml_dumps
-from qamatch.sources.sinks import append_records, read_corpus, replace_table, write_corpus
+from qamatch.sources.sinks import read_corpus, replace_table, write_corpus
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
 
@@ -104,23 +105,21 @@ def ingest_xml_links(lines: DataFrame, store_dir: str, batch_size: int = 50_000)
     partitions of the files it loads (dynamic partition overwrite), so a rerun
     after a stop, or a file sent again, never doubles a record.  Rows are
     range-partitioned on ``(source_file, line_no)``, so a large dump file is
-    written by several tasks.  Malformed lines go to ``<store_dir>/_quarantine``.
-    Files hold at most ``batch_size`` rows.
+    written by several tasks.  Malformed lines go to ``<store_dir>/_quarantine``
+    in the same way.  Files hold at most ``batch_size`` rows.
     """
     links = xml_dumps.typed_links(xml_dumps.row_records(lines))
-    (
-        links.withColumn("source_file", F.col("file"))
-        .repartitionByRange("source_file", "line_no")
-        .sortWithinPartitions("source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", int(batch_size))
-        .partitionBy("source_file")
-        .parquet(join_path(store_dir, "links"))
-    )
-    append_records(
-        xml_dumps.malformed_lines(lines), join_path(store_dir, "_quarantine"), batch_size
-    )
+    for rows, name in ((links, "links"), (xml_dumps.malformed_lines(lines), "_quarantine")):
+        (
+            rows.withColumn("source_file", F.col("file"))
+            .repartitionByRange("source_file", "line_no")
+            .sortWithinPartitions("source_file")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", int(batch_size))
+            .partitionBy("source_file")
+            .parquet(join_path(store_dir, name))
+        )
     return lines.sparkSession.read.parquet(join_path(store_dir, "links")).select(
         "file", "line_no", "id", "creation_date", "post_id", "related_post_id", "link_type_id"
     )
@@ -189,23 +188,26 @@ def corpus_tag_scan(spark: SparkSession, root: str, tag: str = "java") -> DataFr
 
 
 def publish_corpus(corpus_df: DataFrame, out_dir: str) -> str:
-    """Write a new corpus version and switch ``out_dir/CURRENT`` to it once it is complete.
+    """Write a new corpus version and name it in ``out_dir/CURRENT`` once it is complete.
 
-    Readers follow the pointer, so they see either the old corpus or the whole
-    new one, never a half-written folder.
+    Pointers are only added, each with its time, and readers follow the newest.
+    So they see either the old corpus or the whole new one, also when a run
+    stops half-way.
     """
     spark = corpus_df.sparkSession
     version_dir = join_path(out_dir, f"version-{uuid.uuid4().hex[:12]}")
     write_corpus(corpus_df, version_dir)
-    spark.createDataFrame([(version_dir,)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(join_path(out_dir, "CURRENT"))
+    pointer = f"{time.time_ns():020d} {version_dir}"
+    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("append").text(
+        join_path(out_dir, "CURRENT")
+    )
     return version_dir
 
 
 def current_corpus(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The corpus version that ``out_dir/CURRENT`` points at."""
-    version_dir = spark.read.text(join_path(out_dir, "CURRENT")).first()["value"]
+    """The corpus version that the newest pointer in ``out_dir/CURRENT`` names."""
+    newest = spark.read.text(join_path(out_dir, "CURRENT")).agg(F.max("value").alias("value")).first()
+    version_dir = newest["value"].split(" ", 1)[1]
     return read_corpus(spark, version_dir)
 
 

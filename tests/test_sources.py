@@ -9,6 +9,7 @@ import io
 import pytest
 
 from qamatch.operators import corpus
+from qamatch.plans import ingest
 from qamatch.sources import csv_dumps, sinks, xml_dumps
 from qamatch.sources.staged import read_staged, read_table
 
@@ -74,6 +75,18 @@ def test_xml_lines(spark):
     assert typed[3].related_post_id is None and typed[3].link_type_id == 3
 
 
+def test_links_loaded_twice_are_stored_once(spark, tmp_out):
+    # Made-up dump lines, one of them cut off.
+    lines = spark.createDataFrame(
+        [("a.xml", 1, '<row Id="1" PostId="5" />'), ("a.xml", 2, '<row Id="2'), ("b.xml", 1, '<row Id="3" />')],
+        "file string, line_no bigint, line string",
+    )
+    for _ in range(2):
+        links = ingest.ingest_xml_links(lines, tmp_out)
+    assert sorted(r.id for r in links.collect()) == [1, 3]
+    assert [r.line_no for r in spark.read.parquet(f"{tmp_out}/_quarantine").collect()] == [2]
+
+
 def test_corpus_round_trip_and_partition_pruning(spark, sf0001, tmp_out):
     s = read_staged(spark, sf0001)
     df = corpus.corpus(s.questions, s.answers, s.tags, s.postlinks)
