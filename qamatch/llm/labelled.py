@@ -14,13 +14,14 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int, seed: in
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).  The choice follows a hash of
     the id.  Only the chosen ids, a bounded number, are broadcast.  Equal texts
-    with the same label stand once.
+    with the same label stand once, under their smallest id.
     """
     order = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
     ids = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null").distinct()
     chosen = ids.where("label = 1").orderBy(*order).limit(per_class).unionByName(ids.where("label = 0").orderBy(*order).limit(per_class))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return store(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text", "label"]), "labelled")
+    once = texts.join(F.broadcast(chosen), "doc_id").groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    return store(once.select("doc_id", "text", "label"), "labelled")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 1e-3) -> np.ndarray:

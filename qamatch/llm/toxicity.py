@@ -10,7 +10,7 @@ that the counts have not seen, is the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ MODEL_TERMS = 200_000
 LEAST_SIGMAS = 4.0
 """How far from chance a term's share of toxic texts must be for the models to keep it."""
 DISCOUNT = 0.75
+CELL_BITS = 8
+CELLS = 1 << CELL_BITS
+"""Cells of the sketch that counts a word's different left neighbours."""
 SHARED = 0.3
 """Weight of the shared word distribution, the same in both models."""
 
@@ -52,8 +55,8 @@ class Model(NamedTuple):
             return at, keys[at] == values if len(keys) else np.zeros(len(values), bool)
 
         at, known = find(self.words, hashes)
-        chance = np.where(known[:, None], self.chance[at], self.unknown)
-        backoff = np.where(known[:, None], self.backoff[at], 1.0)
+        chance, backoff = np.tile(self.unknown, (len(hashes), 1)), np.ones((len(hashes), 2))
+        chance[known], backoff[known] = self.chance[at[known]], self.backoff[at[known]]
         backoff = np.r_[np.ones((1, 2)), backoff[:-1]]
         backoff[opens] = 1.0
         at, known = find(self.pairs, np.r_[np.zeros(1, np.uint64), pairs[:-1]])
@@ -99,17 +102,59 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 )
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different left neighbours of each word, counted per batch."""
-    for batch in batches:
-        pairs, heads = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for words in read_words(batch.column(0), fold=True, letters=True):
-            pair, first = np.unique(words.grams(2)[:-1], return_index=True)
-            pairs.append(pair)
-            heads.append(words.hashes[first + 1])
-        _, first = np.unique(np.concatenate(pairs), return_index=True)
-        values, counts = np.unique(np.concatenate(heads)[first], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["term", "contexts"])
+def _sketch_contexts(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that sketches how many different words precede each word of ``known`` (sorted hashes).
+
+    One more sketch takes the word pairs of all words and another all words.  A
+    sketch has ``CELLS`` cells, each holding the longest run of leading zeros of
+    the hashes that fell into it.  The cell-wise maximum of two sketches is the
+    sketch of both inputs, so neither the split into tasks nor copies matter.
+    """
+
+    def longest_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = mix(hashes)
+        rest = (hashes >> np.uint64(CELL_BITS)).astype(np.float64)
+        return (hashes & np.uint64(CELLS - 1)).astype(np.int64), (65 - CELL_BITS - np.frexp(rest)[1]).astype(np.uint8)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros((len(known) + 2) * CELLS, np.uint8)
+        for batch in batches:
+            for words in read_words(batch.column(0), fold=True, letters=True):
+                cell, run = longest_runs(words.hashes)
+                np.maximum.at(cells, (len(known) + 1) * CELLS + cell, run)
+                inner = np.ones(len(words.hashes) + 1, bool)
+                inner[words.rows] = False
+                second = np.flatnonzero(inner[:-1])
+                cell, run = longest_runs(words.grams(2)[second - 1])
+                np.maximum.at(cells, len(known) * CELLS + cell, run)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, words.hashes[second]), len(known) - 1)
+                    found = known[at] == words.hashes[second]
+                    np.maximum.at(cells, at[found] * CELLS + cell[found], run[found])
+        filled = np.flatnonzero(cells)
+        for first in range(0, len(filled), 1 << 16):
+            cell = filled[first : first + (1 << 16)]
+            columns = (cell // CELLS, cell % CELLS, cells[cell])
+            yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int32)) for column in columns], names=["slot", "cell", "run"])
+
+    return sketch
+
+
+def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Different left neighbours, over all texts, of each word of ``known``; then of all words, and the number of words.
+
+    The counts are estimates within a few percent, the same however the texts are spread.
+    """
+    runs = docs.select("text").mapInArrow(_sketch_contexts(known), "slot int, cell int, run int")
+    cells = runs.groupBy("slot", "cell").agg(F.max("run").alias("run"))
+    sums = cells.groupBy("slot").agg(F.count("*").alias("filled"), F.sum(F.pow(F.lit(2.0), -F.col("run"))).alias("inverse")).toPandas()
+    filled = sums["filled"].to_numpy(float)
+    empty = CELLS - filled
+    estimate = 0.7213 / (1 + 1.079 / CELLS) * CELLS**2 / (sums["inverse"].to_numpy(float) + empty)
+    few = (estimate <= 2.5 * CELLS) & (empty > 0)
+    counts = np.zeros(len(known) + 2)
+    counts[sums["slot"].to_numpy(int)] = np.where(few, CELLS * np.log(CELLS / np.maximum(empty, 1)), estimate)
+    return counts
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int = 11) -> Model:
@@ -133,34 +178,28 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, seed
     terms = terms.where(F.abs(F.col("n1") - expected) > LEAST_SIGMAS * F.sqrt(expected * (1 - share) + 1))
     frequent = [F.desc(F.col("n0") + F.col("n1")), F.col("term")]
     words, pairs = (terms.where(F.col("size") == size).orderBy(*frequent).limit(MODEL_TERMS) for size in (1, 2))
-    contexts = docs.select("text").mapInArrow(_count_contexts, "term long, contexts long").groupBy("term").agg(F.sum("contexts").alias("contexts"))
-    total = F.sum("contexts")
-    words = words.toPandas()
-    wanted = docs.sparkSession.createDataFrame(words[["term"]]) if len(words) else contexts.select("term").limit(0)
-    seen = contexts.join(F.broadcast(wanted.withColumn("wanted", F.lit(True))), "term", "left")
-    kept = seen.groupBy(F.when(F.col("wanted"), F.col("term")).alias("term")).agg(total.alias("contexts"), F.count("*").alias("kinds")).toPandas()
-    pairs = pairs.toPandas()
-    model = _estimate(words, pairs, kept, np.array([texts.n - texts.toxic, texts.toxic], float), texts.kinds / max(texts.n, 1))
-    held = sample.where(spare).select("text", "label").toArrow()
+    words, pairs = words.toPandas(), pairs.toPandas()
+    words = words.iloc[np.argsort(words["term"].to_numpy(np.int64).view(np.uint64))]
+    contexts = count_contexts(docs, words["term"].to_numpy(np.int64).view(np.uint64))
+    model = _estimate(words, pairs, contexts, np.array([texts.n - texts.toxic, texts.toxic], float), texts.kinds / max(texts.n, 1))
+    held = sample.where(spare).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return model._replace(calibration=_calibrate(model, held))
 
 
-def _estimate(words, pairs, contexts, texts: np.ndarray, words_per_text: float) -> Model:
-    everything, kinds = max(contexts["contexts"].sum(), 1), max(contexts["kinds"].sum(), 1)
-    shared = words["term"].map(contexts.dropna().set_index("term")["contexts"]).fillna(0).to_numpy() + 1.0
-    shared /= everything + kinds
-    rest = contexts[contexts["term"].isna()]
-    unknown = (rest["contexts"].sum() / max(rest["kinds"].sum(), 1) + 1) / (everything + kinds)
+def _estimate(words, pairs, contexts: np.ndarray, texts: np.ndarray, words_per_text: float) -> Model:
+    """``words`` stand in the order of their unsigned hashes, ``contexts`` as :func:`count_contexts` returns them."""
+    *known, everything, kinds = contexts
+    total = max(everything + kinds, 1)
+    shared = (np.array(known) + 1) / total
+    unknown = (max(everything - sum(known), 0) / max(kinds - len(known), 1) + 1) / total
     keys = words["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    count = words[["n0", "n1"]].to_numpy(float)[order]
+    count = words[["n0", "n1"]].to_numpy(float)
     above = np.maximum(count - DISCOUNT, 0)
-    total = np.maximum(texts, 1) * words_per_text
-    chance = (1 - SHARED) * above / total + SHARED * shared[order][:, None]
+    chance = (1 - SHARED) * above / (np.maximum(texts, 1) * words_per_text) + SHARED * shared[:, None]
 
-    heads = np.searchsorted(keys[order], pairs["head"].to_numpy(np.int64).view(np.uint64))
+    heads = np.searchsorted(keys, pairs["head"].to_numpy(np.int64).view(np.uint64))
     heads = np.minimum(heads, max(len(keys) - 1, 0))
-    found = keys[order][heads] == pairs["head"].to_numpy(np.int64).view(np.uint64) if len(keys) else np.zeros(0, bool)
+    found = keys[heads] == pairs["head"].to_numpy(np.int64).view(np.uint64) if len(keys) else np.zeros(0, bool)
     pairs, heads = pairs[found], heads[found]
     pair = pairs[["n0", "n1"]].to_numpy(float)
     above = np.maximum(pair - DISCOUNT, 0) / np.maximum(count[heads], 1)
@@ -168,7 +207,7 @@ def _estimate(words, pairs, contexts, texts: np.ndarray, words_per_text: float)
     np.add.at(used, heads, above)
     pair_keys = pairs["term"].to_numpy(np.int64).view(np.uint64)
     by_key = np.argsort(pair_keys)
-    return Model(keys[order], chance, np.maximum(1 - used, 0.05), pair_keys[by_key], above[by_key], np.full(2, unknown), np.array([1.0, 0.0]))
+    return Model(keys, chance, np.maximum(1 - used, 0.05), pair_keys[by_key], above[by_key], np.full(2, unknown), np.array([1.0, 0.0]))
 
 
 def _calibrate(model: Model, held: pa.Table) -> np.ndarray:

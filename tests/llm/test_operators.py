@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ from qamatch.llm import (
     substring_dedup,
     toxicity,
 )
+from qamatch.llm.words import read_words
 
 SCHEMA = "doc_id long, text string, source string, signature long"
 
@@ -179,3 +181,65 @@ def test_classifiers_tell_held_out_texts(spark):
     marked = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.regexp_replace("text", " ", "## ")).otherwise(F.col("text")))
     scores = {r.doc_id: r.quality for r in quality.score_quality(marked, labels).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(300, 400)) and 0 <= scores[400] <= 1
+
+
+def test_toxicity_does_not_depend_on_how_rows_are_spread(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    first, again = (
+        {r.doc_id: r.toxicity for r in toxicity.score_toxicity(rows, labels).collect()} for rows in (docs.coalesce(1), docs.repartition(13))
+    )
+    assert first == pytest.approx(again, abs=1e-9)
+
+
+def test_contexts_are_counted_once_over_all_texts(spark):
+    # Made-up texts: "hub" follows 900 different words, each pair in three texts; "rare" follows one word.
+    texts = [f"w{i} hub" for i in range(900)] * 3 + ["one rare", "one rare", "rare", None, ""]
+    known = np.sort(next(read_words(pa.array(["hub rare"]))).hashes)
+    hub = int(np.searchsorted(known, next(read_words(pa.array(["hub"]))).hashes[0]))
+    counts = toxicity.count_contexts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), known)
+    assert counts[hub] == pytest.approx(900, rel=0.25) and counts[1 - hub] == pytest.approx(1, abs=0.1)
+    assert counts[2] == pytest.approx(901, rel=0.25) and counts[3] == pytest.approx(903, rel=0.25)
+
+
+ODD_SCHEMA = "doc_id long, text string, source string, lang string, size long, word long, term long, shard string, key string, begin int"
+ODD_ROWS = [
+    (None, "no id here", "a", None, 1, 1, 1, "x", "k", 0),
+    (1, None, None, None, None, None, None, None, None, None),
+    (2, "", "a", "en", 1, 1, 1, "x", "k", 0),
+    (3, "same line\nsame line\n" * 30, "a", "en", 1, 1, 1, "x", "k", 0),
+    (3, "same line\nsame line\n" * 30, "a", "en", 1, 1, 1, "x", "k", 0),
+    (4, "the word of the day " * 3000, None, "en", 1, 1, 1, "x", "k", 0),
+]
+
+
+def _operators():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    labels = lambda docs: docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")).where("label is not null")
+    return {
+        "similar documents": ngram_join.join_similar,
+        "mix": lambda docs: mixing.mix_sources(docs.withColumn("size", mixing.word_count())),
+        "toxicity": lambda docs: toxicity.score_toxicity(docs, labels(docs)),
+        "quality": lambda docs: quality.score_quality(docs, labels(docs)),
+        "shards": lambda docs: sharding.shuffle_into_shards(docs, 5),
+        "passages": substring_dedup.drop_repeated_passages,
+        "packing": lambda docs: packing.pack(packing.token_pieces(docs, path)),
+        "fingerprints": fingerprints.compare_with_edits,
+        "lines": line_dedup.drop_repeated_lines,
+    }
+
+
+@pytest.mark.parametrize("name", ["similar documents", "mix", "toxicity", "quality", "shards", "passages", "packing", "fingerprints", "lines"])
+def test_odd_and_empty_tables(spark, name):
+    """Made-up rows: missing ids and texts, a repeated row, a long text, and columns whose names operators use themselves."""
+    operator = _operators()[name]
+    odd = spark.createDataFrame(ODD_ROWS, ODD_SCHEMA)
+    ids = {r.doc_id for r in operator(odd).select("doc_id").collect()}
+    assert {1, 2, 3, 4} <= ids
+    assert operator(odd.limit(0)).count() == 0
+
+
+def test_odd_and_empty_embeddings(spark):
+    rows = [(None, [1.0, 0.0], "a"), (1, None, "a"), (2, [], "b"), (3, [1.0, 0.0], None), (3, [1.0, 0.0], None), (4, [float("nan"), 1.0], "c")]
+    odd = spark.createDataFrame(rows, "vec_id long, embedding array<double>, bucket string")
+    assert {1, 2, 3, 4} <= {r.vec_id for r in embedding_dedup.link_embeddings(odd).collect()}
+    assert embedding_dedup.link_embeddings(odd.limit(0)).count() == 0
