@@ -48,6 +48,15 @@ def question_rows(questions: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
+def without_text(questions: DataFrame) -> DataFrame:
+    """Questions with null bodies, for jobs that only count corpus rows.
+
+    Question rows with the same id are copies, so the counts stay as they are,
+    and neither scans nor shuffles carry the text.
+    """
+    return questions.withColumn("body", F.lit(None).cast("string"))
+
+
 def distinct_questions(questions: DataFrame) -> DataFrame:
     """Questions with parsed dates, one row per id (rows equal in id are copies)."""
     return question_rows(questions).distinct()
@@ -267,6 +276,69 @@ def corpus(
     )
 
 
+def corpus_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that differ between two corpora, with ``change`` 'added', 'removed' or 'altered'.
+
+    Rows are matched by ``(kind, tag, id, answer_id)``.  'removed' rows carry the
+    old date and text, the others the new ones.
+    """
+    keys = ["kind", "tag", "id", "answer_id"]
+    before = old.select(*keys, F.struct("date", "text").alias("before"))
+    after = new.select(*keys, F.struct("date", "text").alias("after"))
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .when(~F.col("before").eqNullSafe(F.col("after")), "altered")
+    )
+    row = F.coalesce("after", "before")
+    return (
+        before.join(after, keys, "full")
+        .select(change.alias("change"), "kind", "id", "answer_id", row["date"].alias("date"), row["text"].alias("text"), "tag")
+        .where("change is not null")
+    )
+
+
+def accepted_answer_check(
+    originals_df: DataFrame,
+    duplicates_df: DataFrame,
+    answers: DataFrame,
+    accepted: DataFrame,
+    allowed: Sequence[str] = ALLOWED_TAGS,
+) -> DataFrame:
+    """How often the best-scored answer is the accepted one, and how many duplicates depend on it.
+
+    ``accepted`` has ``id, accepted_answer_id``; it counts only where ``answers``
+    has that answer under that question.  Answers belong to one question, so
+    a class of duplicates is looked up by its answer.
+    """
+    spark = answers.sparkSession
+    valid = (
+        accepted.select(F.col("accepted_answer_id").alias("accepted"), F.col("id").alias("question_id"))
+        .distinct()
+        .join(answers.select(F.col("id").alias("accepted"), F.col("parent_id").alias("question_id")).distinct(), ["accepted", "question_id"])
+    )
+    original = originals_df.select("tag", F.col("id").alias("question_id"), "answer_id").join(valid, "question_id", "left")
+    per_tag = original.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_originals"),
+        F.count("accepted").alias("n_accepted"),
+        F.sum((F.col("accepted") == F.col("answer_id")).cast("long")).alias("n_same"),
+    )
+    relabelled = (
+        best_answers(answers).select(F.col("parent_id").alias("question_id"), "answer_id").join(valid, "question_id")
+        .where("accepted != answer_id").select("answer_id", F.lit(1).alias("differs")).distinct()
+    )
+    # Duplicates are counted per class first, so a class with many of them is one row in the join.
+    sizes = duplicates_df.groupBy("tag", "answer_id").agg(F.count(F.lit(1)).alias("n")).join(relabelled, "answer_id", "left")
+    per_tag_duplicates = sizes.groupBy("tag").agg(
+        F.sum("n").alias("n_duplicates"), F.sum(F.when(F.col("differs") == 1, F.col("n"))).alias("n_relabelled")
+    )
+    counts = ["n_originals", "n_accepted", "n_same", "n_duplicates", "n_relabelled"]
+    grid = spark.createDataFrame([(t,) for t in allowed], "tag string")
+    return F.broadcast(grid).join(per_tag, "tag", "left").join(per_tag_duplicates, "tag", "left").select(
+        "tag", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
+    )
+
+
 # ---------------------------------------------------------------- link summaries
 
 

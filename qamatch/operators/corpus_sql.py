@@ -221,3 +221,24 @@ WITH {CORPUS_CTES}
 SELECT tag, answer_id, strftime(date, '%Y-%m') AS month, count(*) AS n_duplicates
 FROM duplicates GROUP BY tag, answer_id, strftime(date, '%Y-%m')
 """
+
+ACCEPTED_ANSWER_CHECK_SQL = f"""
+WITH {CORPUS_CTES},
+valid AS (
+  SELECT DISTINCT c.id AS question_id, c.accepted_answer_id AS accepted
+  FROM accepted_answers c JOIN answers a ON a.id = c.accepted_answer_id AND a.parent_id = c.id),
+o AS (
+  SELECT o.tag, count(*) AS n_originals, count(v.accepted) AS n_accepted,
+         count(*) FILTER (WHERE v.accepted = o.answer_id) AS n_same
+  FROM originals o LEFT JOIN valid v ON v.question_id = o.id GROUP BY o.tag),
+d AS (
+  SELECT d.tag, count(*) AS n_duplicates, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM valid v JOIN answers a ON a.parent_id = v.question_id
+    WHERE a.id = d.answer_id AND v.accepted <> d.answer_id)) AS n_relabelled
+  FROM duplicates d GROUP BY d.tag)
+SELECT g.tag, coalesce(n_originals, 0) AS n_originals, coalesce(n_accepted, 0) AS n_accepted,
+       coalesce(n_same, 0) AS n_same, coalesce(n_duplicates, 0) AS n_duplicates,
+       coalesce(n_relabelled, 0) AS n_relabelled
+FROM (VALUES ('python'), ('java'), ('javascript')) g(tag)
+LEFT JOIN o ON o.tag = g.tag LEFT JOIN d ON d.tag = g.tag
+"""

@@ -33,6 +33,9 @@ from qamatch.session import scratch_path
 MODEL_SCHEMA = "tag string, label int, answer_id bigint, intercept double, coef array<double>"
 
 DEFAULT_CHUNK_SIZE = 256
+# Intercept of a tag's only class: with no other answer to tell it from, it is
+# predicted with a probability of 0.993 whatever the text says.
+ONLY_CLASS_INTERCEPT = 5.0
 # Largest coefficient table that is broadcast for scoring.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -63,7 +66,9 @@ def fit_one_vs_rest(
     ``features`` holds the training rows ``(tag, label, features)``, the
     features an ML vector (sparse vectors stay sparse) or an ``array<double>``;
     ``weights`` one row per class with ``pos_weight`` and ``neg_weight``
-    (``class_weights``).  With ``class_weight=None`` every row weighs 1.
+    (``class_weights``).  With ``class_weight=None`` every row weighs 1.  The
+    only class of a tag has no negative rows to fit: its model has zero
+    coefficients and a fixed intercept.
     Returns the coefficient table; with ``model_dir`` it is also saved there.
     """
     spark = features.sparkSession
@@ -82,7 +87,11 @@ def fit_one_vs_rest(
 
     dense_input = features.schema["features"].dataType.simpleString().startswith("array")
 
+    width = len(spark.read.parquet(train_dir).select("features").first()["features"])
+
     def fit(problem) -> tuple:
+        if problem["pos_weight"] == 0:
+            return problem["tag"], int(problem["label"]), int(problem["answer_id"]), ONLY_CLASS_INTERCEPT, [0.0] * width
         data = spark.read.parquet(train_dir).where(F.col("tag") == problem["tag"])
         positive = F.col("label") == problem["label"]
         data = data.select(

@@ -31,6 +31,7 @@ SWEEP_THRESHOLDS = (12, 13, 20, 30)
 
 _SUB_RANGE_DIGITS = 3  # 16**3 = 4096 sub-ranges per class
 CLASS_KEY = ["tag", "answer_id"]
+ROW_KEY = ["tag", "id", "answer_id"]
 
 
 def order_key(seed: int = DEFAULT_SEED) -> Column:
@@ -47,8 +48,12 @@ def order_key(seed: int = DEFAULT_SEED) -> Column:
 
 
 def stratified_rank(duplicates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``rank`` in [0, 1]: the row's relative position within its class."""
-    keyed = duplicates.withColumn("_key", order_key(seed)).withColumn(
+    """Add ``rank`` in [0, 1]: the row's relative position within its class.
+
+    Rows are unique in ``(tag, id, answer_id)``.  Only these ids are sorted; the
+    other columns join the finished ranks.
+    """
+    keyed = duplicates.select(*ROW_KEY).withColumn("_key", order_key(seed)).withColumn(
         "_sub", F.substring("_key", 1, _SUB_RANGE_DIGITS)
     )
     # Narrow per-sub-range counts: at most one row per (class, sub-range).
@@ -69,7 +74,11 @@ def stratified_rank(duplicates: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     rank = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("_pos") - 1).cast("double") / (F.col("_n") - 1).cast("double")
     )
-    return ranked.withColumn("rank", rank).drop("_key", "_sub", "_cnt", "_offset", "_n", "_pos")
+    ranks = ranked.select(*ROW_KEY, rank.alias("rank"))
+    if set(duplicates.columns) == set(ROW_KEY):
+        return ranks
+    # The narrow ranks are the hash-join build side, so texts stream through unsorted.
+    return ranks.hint("shuffle_hash").join(duplicates, ROW_KEY).select(*duplicates.columns, "rank")
 
 
 def stratified_split(

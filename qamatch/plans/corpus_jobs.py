@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qamatch.operators import checks, corpus
 from qamatch.session import scratch_path
-from qamatch.sources.staged import read_staged
+from qamatch.sources.staged import read_staged, read_table
 
 
 def best_answer(spark: SparkSession, root: str) -> DataFrame:
@@ -83,16 +83,18 @@ def duplicate_links(spark: SparkSession, root: str) -> DataFrame:
 def class_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Original and duplicate counts per answer class."""
     s = read_staged(spark, root)
+    questions = corpus.without_text(s.questions)
     return corpus.class_sizes(
-        corpus.originals(s.questions, s.answers, s.tags),
-        corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks),
+        corpus.originals(questions, s.answers, s.tags),
+        corpus.duplicates(questions, s.answers, s.tags, s.postlinks),
     )
 
 
 def duplicate_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Answer classes per tag by number of duplicates: 1-2, 3-4, 5-10, 11-20, 21+."""
     s = read_staged(spark, root)
-    return corpus.duplicate_histogram(corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks))
+    questions = corpus.without_text(s.questions)
+    return corpus.duplicate_histogram(corpus.duplicates(questions, s.answers, s.tags, s.postlinks))
 
 
 def top_canonical_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -104,12 +106,13 @@ def top_canonical_questions(spark: SparkSession, root: str) -> DataFrame:
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tag: questions, answered questions, corpus rows and classes."""
     s = read_staged(spark, root)
+    questions = corpus.without_text(s.questions)
     return corpus.corpus_summary(
-        s.questions,
+        questions,
         s.answers,
         s.tags,
-        corpus.originals(s.questions, s.answers, s.tags),
-        corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks),
+        corpus.originals(questions, s.answers, s.tags),
+        corpus.duplicates(questions, s.answers, s.tags, s.postlinks),
     )
 
 
@@ -145,4 +148,17 @@ def duplicate_lag(spark: SparkSession, root: str) -> DataFrame:
 def answer_drift(spark: SparkSession, root: str) -> DataFrame:
     """Duplicates per answer class and month: do learned classes still draw new duplicates?"""
     s = read_staged(spark, root)
-    return corpus.answer_drift(corpus.duplicates(s.questions, s.answers, s.tags, s.postlinks))
+    questions = corpus.without_text(s.questions)
+    return corpus.answer_drift(corpus.duplicates(questions, s.answers, s.tags, s.postlinks))
+
+
+def accepted_answer_check(spark: SparkSession, root: str) -> DataFrame:
+    """Is the best-scored answer the accepted one, and how many duplicates' labels depend on it?"""
+    s = read_staged(spark, root)
+    questions = corpus.without_text(s.questions)
+    return corpus.accepted_answer_check(
+        corpus.originals(questions, s.answers, s.tags),
+        corpus.duplicates(questions, s.answers, s.tags, s.postlinks),
+        s.answers,
+        read_table(spark, root, "accepted_answers"),
+    )

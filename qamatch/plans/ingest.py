@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.operators import corpus, merge
 from qamatch.sources import csv_dumps, xml_dumps
+from qamatch.sources.jdbc import read_jdbc_table
 from qamatch.sources.sinks import read_corpus, replace_table, write_corpus
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
@@ -179,6 +180,25 @@ def build_corpus(
     return read_corpus(spark, path)
 
 
+def build_corpus_from_database(
+    spark: SparkSession, url: str, out_dir: str | None = None, properties: dict | None = None, num_partitions: int = 8
+) -> DataFrame:
+    """Write both corpus datasets from the staging database at a JDBC ``url``; return their rows.
+
+    ``questions``, ``answers``, ``tags`` and ``postlinks`` are read in parallel
+    id ranges, creation dates as the text that is stored.
+    """
+    questions, answers, tags, postlinks = (
+        read_jdbc_table(spark, url, table, "id", num_partitions, text_columns=dates, properties=properties)
+        for table, dates in (
+            ("questions", ("creation_date",)), ("answers", ("creation_date",)), ("tags", ()), ("postlinks", ("creation_date",))
+        )
+    )
+    path = out_dir or scratch_path(spark, "corpus")
+    write_corpus(corpus.corpus(questions, answers, tags, postlinks), path)
+    return read_corpus(spark, path)
+
+
 def corpus_tag_scan(spark: SparkSession, root: str, tag: str = "java") -> DataFrame:
     """Build the corpus datasets, then read back one tag's directories only."""
     s = read_staged(spark, root)
@@ -233,3 +253,8 @@ def corpus_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -
     path = out_dir or scratch_path(spark, "corpus-refresh")
     publish_corpus(corpus.corpus(questions, answers, tags, links, ALLOWED_TAGS), path)
     return current_corpus(spark, path)
+
+
+def corpus_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the dump increments adds to, removes from and alters in the corpus."""
+    return corpus.corpus_changes(build_corpus(spark, root), corpus_refresh(spark, root))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.functions import text
 from qamatch.operators import corpus, features, merge, model, ranking, split
+from qamatch.plans import ingest
 from qamatch.sources import csv_dumps
-from qamatch.sources.sinks import write_reports
+from qamatch.sources.sinks import read_corpus, write_reports
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
 
@@ -126,11 +127,12 @@ def prepare_from_corpus(
     )
 
 
-def _stored_corpus(spark: SparkSession, root: str, config: TrainingConfig, path: str):
+def _stored_corpus(spark: SparkSession, root: str, config: TrainingConfig, path: str, with_text: bool = True):
     """Both corpora written in one job, partitioned by kind, and read back."""
     s = read_staged(spark, root)
+    questions = s.questions if with_text else corpus.without_text(s.questions)
     both = stored_table(
-        corpus.corpus(s.questions, s.answers, s.tags, s.postlinks, config.tags),
+        corpus.corpus(questions, s.answers, s.tags, s.postlinks, config.tags),
         join_path(path, "corpus"),
         partition_by="kind",
     )
@@ -139,14 +141,17 @@ def _stored_corpus(spark: SparkSession, root: str, config: TrainingConfig, path:
     return orig, dup
 
 
-def prepare(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> TrainingData:
+def prepare(
+    spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig(), with_text: bool = True
+) -> TrainingData:
     """Tables of a training run over a corpus written once to the scratch folder.
 
     The split reads the duplicates twice (sub-range counts, then the rows) and
     the training set reads both corpora again, so the corpus joins are run once
-    and stored instead of being recomputed by every branch of the plan.
+    and stored instead of being recomputed by every branch of the plan.  Jobs
+    that only split and count rows leave the texts out with ``with_text=False``.
     """
-    orig, dup = _stored_corpus(spark, root, config, scratch_path(spark, "corpus"))
+    orig, dup = _stored_corpus(spark, root, config, scratch_path(spark, "corpus"), with_text)
     return prepare_from_corpus(orig, dup, config)
 
 
@@ -167,7 +172,7 @@ def materialise_corpus(spark: SparkSession, root: str, config: TrainingConfig) -
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """Duplicates split per answer class into 75% training and 25% test rows."""
-    return prepare(spark, root).split.select("tag", "id", "answer_id", "rank", "split")
+    return prepare(spark, root, with_text=False).split.select("tag", "id", "answer_id", "rank", "split")
 
 
 def training_union(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +182,7 @@ def training_union(spark: SparkSession, root: str) -> DataFrame:
 
 def class_support(spark: SparkSession, root: str) -> DataFrame:
     """Answer classes with more than 20 training rows."""
-    return prepare(spark, root).classes.select("tag", "answer_id", "n_samples")
+    return prepare(spark, root, with_text=False).classes.select("tag", "answer_id", "n_samples")
 
 
 def supported_test_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +192,7 @@ def supported_test_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Classes and rows kept per tag for support thresholds 12, 13, 20 and 30."""
-    d = prepare(spark, root)
+    d = prepare(spark, root, with_text=False)
     return split.threshold_sweep(d.training, d.split)
 
 
@@ -285,43 +290,35 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:
     """Class index 0..k-1 per tag, most training rows first."""
-    return prepare(spark, root).labels.select("tag", "answer_id", "n_samples", "label")
+    return prepare(spark, root, with_text=False).labels.select("tag", "answer_id", "n_samples", "label")
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows, positives, negatives and positive share of each one-vs-rest problem."""
-    return features.class_balance(prepare(spark, root).labels)
+    return features.class_balance(prepare(spark, root, with_text=False).labels)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balancing weights of each one-vs-rest problem."""
-    return features.class_weights(features.class_balance(prepare(spark, root).labels))
+    return features.class_weights(features.class_balance(prepare(spark, root, with_text=False).labels))
 
 
 # ------------------------------------------------------------------ models and ranks
 
 
-def _trainable_weights(d: TrainingData) -> DataFrame:
-    """Class weights of the tags that keep at least two classes."""
-    counts = d.labels.groupBy("tag").agg(F.count(F.lit(1)).alias("_k"))
-    return (
-        features.class_weights(features.class_balance(d.labels))
-        .join(counts.where(F.col("_k") >= 2).select("tag"), "tag", "left_semi")
-    )
-
-
 def fit_models(
     d: TrainingData,
     settings: model.FitSettings = model.FitSettings(),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the one-vs-rest models of every tag that keeps at least two classes.
+    """Fit the one-vs-rest models of every tag; a tag's only class gets a constant one.
 
     The training rows go to the fits as sparse vectors: each tag's hashed
     counts scaled by that tag's IDF with ``ElementwiseProduct``.  The IDF
     vectors (one per tag, ``num_terms`` values each) are the only data brought
     to the driver.
     """
+    weights = features.class_weights(features.class_balance(d.labels))
     idf_by_tag = {r["tag"]: r["idf"] for r in features.idf_vectors(d.idf).collect()}
     parts = [
         ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf_vec", outputCol="features")
@@ -330,13 +327,11 @@ def fit_models(
         for tag, idf in sorted(idf_by_tag.items())
     ]
     if not parts:
-        return model.fit_one_vs_rest(
-            d.train_features.select("tag", "label", "features"), _trainable_weights(d), settings, model_dir
-        )
+        return model.fit_one_vs_rest(d.train_features.select("tag", "label", "features"), weights, settings, model_dir)
     train = parts[0]
     for part in parts[1:]:
         train = train.unionByName(part)
-    return model.fit_one_vs_rest(train, _trainable_weights(d), settings, model_dir)
+    return model.fit_one_vs_rest(train, weights, settings, model_dir)
 
 
 def ovr_train(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -471,26 +466,17 @@ def class_scores_wide(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-REPORT_SCHEMA = "tag string, threshold int, num_terms int, num_classes int, average_rank double"
+REPORT_SCHEMA = "tag string, threshold int, num_terms int, num_classes int, n_test bigint, average_rank double"
 
 
-def evaluate(
-    spark: SparkSession,
-    root: str,
-    tags: Sequence[str] = ALLOWED_TAGS,
+def _evaluate(
+    d: TrainingData,
     settings: model.FitSettings = model.FitSettings(),
     report_dir: str | None = None,
     require_two_classes: bool = False,
-    config: TrainingConfig | None = None,
 ) -> DataFrame:
-    """Train and evaluate one classifier per tag; write a four-line report per tag.
-
-    Returns one row per tag with the kept class count and the average rank of
-    the correct answer (null when a tag keeps fewer than two classes or has no
-    test rows).  With ``require_two_classes`` such a tag is an error.
-    """
-    cfg = config or TrainingConfig(tags=tuple(tags))
-    d = materialise_corpus(spark, root, cfg)
+    """Train and rank on prepared tables; write a four-line report per tag."""
+    spark, cfg = d.labels.sparkSession, d.config
     class_counts = {
         r["tag"]: int(r["k"])
         for r in d.labels.groupBy("tag").agg(F.count(F.lit(1)).alias("k")).collect()
@@ -505,20 +491,60 @@ def evaluate(
     fit_models(d, settings, model_dir=model_path)
     models = spark.read.schema(model.MODEL_SCHEMA).parquet(model_path)
     ranks = ranking.true_class_rank(_scored_vectors(d, models))
-    averages = {
-        r["tag"]: r["average_rank"]
-        for r in ranks.groupBy("tag").agg(F.avg("rank").alias("average_rank")).collect()
-    }
+    ranked = {r["tag"]: r for r in ranking.average_rank(ranks, cfg.tags).collect()}
     rows, reports = [], {}
     for tag in cfg.tags:
         k = class_counts.get(tag, 0)
-        avg = averages.get(tag) if k >= 2 else None
-        reports[tag] = ranking.run_report_lines(cfg.threshold, cfg.num_terms, k, avg)
-        rows.append((tag, cfg.threshold, cfg.num_terms, k, avg))
+        average = ranked[tag]["average_rank"] if k >= 2 else None
+        reports[tag] = ranking.run_report_lines(cfg.threshold, cfg.num_terms, k, average)
+        rows.append((tag, cfg.threshold, cfg.num_terms, k, ranked[tag]["n_test"], average))
     write_reports(spark, reports, report_dir or scratch_path(spark, "reports"))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def evaluate(
+    spark: SparkSession,
+    root: str,
+    tags: Sequence[str] = ALLOWED_TAGS,
+    settings: model.FitSettings = model.FitSettings(),
+    report_dir: str | None = None,
+    require_two_classes: bool = False,
+    config: TrainingConfig | None = None,
+) -> DataFrame:
+    """Train and evaluate one classifier per tag; write a four-line report per tag.
+
+    Returns one row per tag with the kept class count and the average rank of
+    the correct answer (null when a tag keeps fewer than two classes or has no
+    test rows).  With ``require_two_classes`` such a tag is an error.
+    """
+    d = materialise_corpus(spark, root, config or TrainingConfig(tags=tuple(tags)))
+    return _evaluate(d, settings, report_dir, require_two_classes).drop("n_test")
+
+
+def evaluate_corpus(
+    spark: SparkSession,
+    corpus_dir: str,
+    config: TrainingConfig = TrainingConfig(threshold=12),
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Train and evaluate every tag from the two datasets that a corpus job wrote to ``corpus_dir``.
+
+    Nothing else is read.  Returns the rows of :func:`evaluate` and the number of
+    test questions per tag.  The support threshold defaults to 12.
+    """
+    both = read_corpus(spark, corpus_dir, config.tags)
+    orig, dup = (both.where(F.col("kind") == kind).drop("kind") for kind in ("original", "duplicate"))
+    d = prepare_from_corpus(orig, dup, config, materialise_dir=scratch_path(spark, "training"))
+    return _evaluate(d, report_dir=report_dir)
+
+
+def train_from_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Write both corpus datasets, then train and evaluate every tag from them alone."""
+    path = scratch_path(spark, "corpus")
+    ingest.build_corpus(spark, root, path)
+    return evaluate_corpus(spark, path)
+
+
 def train_evaluate_tag(spark: SparkSession, root: str, tag: str = "python") -> DataFrame:
     """Weighted one-vs-rest training and evaluation of one tag."""
     return evaluate(spark, root, (tag,), require_two_classes=True)

@@ -9,7 +9,10 @@ quantifiers so that long quoted bodies cannot exhaust the regex stack.
 
 Records are numbered from 1 after the header.  A record is rejected when it
 repeats the header ('header'), has a different number of fields
-('field_count') or an Id that is not an integer ('bad_id').
+('field_count') or an Id that is not an integer ('bad_id').  A record with text
+after a closing quote counts as one unparsed field, and so does everything from
+the record with an unclosed quote to the end of its file: where it should have
+ended is unknown, so none of it is loaded and all of it is kept as rejected.
 """
 
 from __future__ import annotations
@@ -23,7 +26,11 @@ from qamatch.functions.dates import parse_creation_date
 # start with a quote and holds no comma or line break.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"\r\n][^,\r\n]*+)?'
 _RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
-RECORD_PATTERN = rf"({_RECORD})(?:\r\n|\n|\r|\z)"
+# The same with text after closing quotes, to find where such a record ends.
+_LOOSE_RECORD = _RECORD.replace('*+"|', '*+"[^,\r\n]*+|')
+# Each match begins where the one before it ended, so no text is skipped.
+RECORD_PATTERN = rf"\G({_LOOSE_RECORD}(?=[\r\n]|\z)|(?s:.++))(?:\r\n|\n|\r|\z)"
+WHOLE_RECORD_PATTERN = rf"\A{_RECORD}\z"
 FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -63,11 +70,12 @@ def file_kind(path: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(
+    unquoted = F.transform(
         raw,
         lambda f: F.when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
         .otherwise(f),
     )
+    return F.when(record.rlike(WHOLE_RECORD_PATTERN), unquoted).otherwise(F.array(record))
 
 
 def records(files: DataFrame) -> DataFrame:

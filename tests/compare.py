@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("questions", "answers", "tags", "postlinks", "postlink_xml", "csv_dumps")
+TABLES = ("questions", "answers", "tags", "postlinks", "postlink_xml", "csv_dumps", "accepted_answers")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -26,6 +26,7 @@ CASES = [
     ("sql_over_views", corpus_sql.SQL_OVER_VIEWS_SQL),
     ("duplicate_lag", corpus_sql.DUPLICATE_LAG_SQL),
     ("answer_drift", corpus_sql.ANSWER_DRIFT_SQL),
+    ("accepted_answer_check", corpus_sql.ACCEPTED_ANSWER_CHECK_SQL),
 ]
 
 

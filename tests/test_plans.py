@@ -53,3 +53,33 @@ def test_question_bodies_are_hash_joined_not_sorted(spark, sf001):
     assert body_join, plan
     # No sort node ever sees the body column.
     assert not any("Sort [" in line and "body" in line for line in plan.splitlines())
+
+
+def test_count_jobs_never_read_bodies(spark, sf001):
+    for job in (
+        corpus_jobs.class_sizes, corpus_jobs.duplicate_histogram, corpus_jobs.corpus_summary,
+        corpus_jobs.answer_drift, corpus_jobs.accepted_answer_check,
+    ):
+        scans = [line for line in _plan(job(spark, sf001)).splitlines() if "ReadSchema" in line]
+        assert scans and not any("body:string" in line for line in scans), job.__name__
+
+
+def test_split_sorts_no_text(spark, sf001):
+    data = training.prepare(spark, sf001)
+    sorts = [line for line in _plan(data.training).splitlines() if "Sort [" in line]
+    assert not any("text" in line for line in sorts)
+    window = data.split._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1:]
+    assert window and "text" not in window[0].split("Join")[0]
+
+
+def test_corpus_changes_turn_the_old_corpus_into_the_new_one(spark, sf001):
+    key = lambda r: (r.kind, r.tag, r.id, r.answer_id)
+    old, new = ({key(r): (r.date, r.text) for r in job(spark, sf001).collect()} for job in (ingest.build_corpus, ingest.corpus_refresh))
+    changes = ingest.corpus_changes(spark, sf001).collect()
+    assert {r.change for r in changes} <= {"added", "removed", "altered"} and changes
+    for r in changes:
+        assert (r.change == "added") == (key(r) not in old)
+        assert (r.date, r.text) != old.pop(key(r), None) or r.change == "removed"
+        if r.change != "removed":
+            old[key(r)] = (r.date, r.text)
+    assert old == new

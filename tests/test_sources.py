@@ -55,6 +55,17 @@ def test_csv_hand_made_file(spark):
     assert q == {(3, "bad_id"), (4, "field_count"), (5, "header")}
 
 
+def test_csv_broken_quotes_are_kept_aside(spark):
+    # Made-up tag dump: text after a closing quote, then a quote that is never closed.
+    text = 'Id,Tag\n1,java\n5,"abc"x\n,c\n2,"a ""b"""\n7,"open, \n8,python\n9,java\n'
+    files = _files(spark, [("dumps/Tags-1.csv", text.encode("latin-1"))])
+    assert {(r.id, r.tag) for r in csv_dumps.load_kind(files, "Tags").collect()} == {(1, "java"), (2, 'a "b"')}
+    rejected = {r.record_no: (r.reason, r.raw) for r in csv_dumps.quarantine(csv_dumps.parse_dumps(files)).collect()}
+    assert rejected == {
+        2: ("field_count", '5,"abc"x'), 3: ("bad_id", ",c"), 5: ("field_count", '7,"open, \n8,python\n9,java\n'),
+    }
+
+
 def test_xml_lines(spark):
     lines = spark.createDataFrame(
         [
