@@ -131,29 +131,42 @@ def _sketch_contexts(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                     at = np.minimum(np.searchsorted(known, words.hashes[second]), len(known) - 1)
                     found = known[at] == words.hashes[second]
                     np.maximum.at(cells, at[found] * CELLS + cell[found], run[found])
-        filled = np.flatnonzero(cells)
-        for first in range(0, len(filled), 1 << 16):
-            cell = filled[first : first + (1 << 16)]
-            columns = (cell // CELLS, cell % CELLS, cells[cell])
-            yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int32)) for column in columns], names=["slot", "cell", "run"])
+        cells = cells.reshape(-1, CELLS)
+        slots = np.flatnonzero(cells.any(axis=1))
+        for first in range(0, len(slots), 1 << 14):
+            slot = slots[first : first + (1 << 14)]
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), len(slot), [None, pa.py_buffer(cells[slot].tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), packed.cast(pa.binary())], names=["slot", "cells"])
 
     return sketch
 
 
+def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Estimated count of each ``slot`` from the sketches of all tasks; a word's sketches come to one task."""
+    slots, merged = np.zeros(0, np.int32), np.zeros((0, CELLS), np.uint8)
+    for batch in batches:
+        cells = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, CELLS)
+        both, back = np.unique(np.r_[slots, np.asarray(batch.column(0))], return_inverse=True)
+        old, merged = merged, np.zeros((len(both), CELLS), np.uint8)
+        merged[back[: len(slots)]] = old
+        np.maximum.at(merged, back[len(slots) :], cells)
+        slots = both
+    empty = (merged == 0).sum(axis=1)
+    estimate = 0.7213 / (1 + 1.079 / CELLS) * CELLS**2 / np.exp2(-merged.astype(float)).sum(axis=1)
+    few = (estimate <= 2.5 * CELLS) & (empty > 0)
+    counts = np.where(few, CELLS * np.log(CELLS / np.maximum(empty, 1)), estimate)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts)], names=["slot", "contexts"])
+
+
 def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     """Different left neighbours, over all texts, of each word of ``known``; then of all words, and the number of words.
 
     The counts are estimates within a few percent, the same however the texts are spread.
     """
-    runs = docs.select("text").mapInArrow(_sketch_contexts(known), "slot int, cell int, run int")
-    cells = runs.groupBy("slot", "cell").agg(F.max("run").alias("run"))
-    sums = cells.groupBy("slot").agg(F.count("*").alias("filled"), F.sum(F.pow(F.lit(2.0), -F.col("run"))).alias("inverse")).toPandas()
-    filled = sums["filled"].to_numpy(float)
-    empty = CELLS - filled
-    estimate = 0.7213 / (1 + 1.079 / CELLS) * CELLS**2 / (sums["inverse"].to_numpy(float) + empty)
-    few = (estimate <= 2.5 * CELLS) & (empty > 0)
+    sketches = docs.select("text").mapInArrow(_sketch_contexts(known), "slot int, cells binary")
+    found = sketches.repartition("slot").mapInArrow(_merge_sketches, "slot int, contexts double").toPandas()
     counts = np.zeros(len(known) + 2)
-    counts[sums["slot"].to_numpy(int)] = np.where(few, CELLS * np.log(CELLS / np.maximum(empty, 1)), estimate)
+    counts[found["slot"].to_numpy(int)] = found["contexts"]
     return counts
 
 
