@@ -158,6 +158,33 @@ def test_repeated_lines_go_once(spark):
     assert "own start" in rows[3].text and "own end" in rows[3].text and len(rows[3].text) < len(texts[3]) / 2
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    # Made-up lines: runs of two to five are copied between texts, some with blank lines; two different texts share an id.
+    draw = random.Random(8)
+    runs = [[f"run {i} line {j}" if j % 3 else f"run {i} line {j}\n" for j in range(draw.randint(2, 5))] for i in range(12)]
+    texts = []
+    for i in range(60):
+        parts = [draw.choice(runs) if draw.random() < 0.5 else [f"own {i} {j}", "a common line"][: draw.randint(1, 2)] for j in range(6)]
+        texts.append("\n".join(line for part in parts for line in part))
+    seen, want = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        solid = [i for i, line in enumerate(lines) if line]
+        for i, j in zip(solid, solid[1:], strict=False):
+            if tuple(lines[i : j + 1]) in seen:
+                gone.update(range(i, j + 1))
+            seen.add(tuple(lines[i : j + 1]))
+        want.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(want))
+    for row in rows:
+        ends = [0, *(r.first + r.lines for r in row.removed)]
+        assert all(r.lines >= 2 and r.first >= end for r, end in zip(row.removed, ends, strict=False))
+    shared = [(1, "a\nb\nc"), (2, "a\nb\nx"), (2, "own\ntext\nhere")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(shared, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == ["a\nb\nc", "own\ntext\nhere", "x"]
+
+
 def test_fingerprints_follow_edits(spark):
     draw = random.Random(2)
     make = lambda: " ".join(draw.choice(["the", "of", "in"]) + " " + "".join(draw.choices("bcdfgklm", k=5)) for _ in range(90))
