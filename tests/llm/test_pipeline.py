@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -16,3 +21,11 @@ def test_one_row_of_each_group_of_similar_texts_stays(spark):
     left = [(r.doc_id, r.text) for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()]
     assert len(left) == 5 and {(1, text("a")), (2, text("b")), (3, None), (4, "")} < set(left)
     assert [t.split()[0] for i, t in left if i is None] == ["c0"]
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "some words"), (1, "some words"), (2, "other words " * 1500)], "doc_id long, text string")
+    rows = corpus_pipeline.pack(spark, docs, "").toPandas()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = [i for t in docs.collect() for i in [*tokenizer.encode(t.text, add_special_tokens=False).ids, 1]]
+    assert sorted(np.frombuffer(b"".join(rows.ids), "<u4").tolist()) == sorted(want)
