@@ -2,8 +2,8 @@
 
 One bigram model is fitted to toxic and one to ordinary documents.  Both back
 off to the same word distribution, built from the number of different words that
-each word follows in the whole corpus.  Words whose counts differ between the
-classes no more than by chance are left to it and say nothing about the class.
+each word follows in the whole corpus.  Every word and word pair of the labelled
+texts counts, however rare; the shared distribution smooths the rare ones.
 The difference of the two log-likelihoods per word, calibrated on documents
 that the counts have not seen, is the score.
 """
@@ -19,32 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qamatch.llm.labelled import fit_logistic, sample_labelled
-from qamatch.llm.mixing import word_count
+from qamatch.llm.scratch import store
 from qamatch.llm.words import mix, read_words
 
 SAMPLE_DOCS = 12_000
 """Labelled documents per class that the models are fitted to, at most."""
-MODEL_TERMS = 200_000
-"""Words, and word pairs, that the models keep, at most: the most frequent ones."""
-LEAST_SIGMAS = 4.0
-"""How far from chance a term's share of toxic texts must be for the models to keep it."""
 DISCOUNT = 0.75
-CELL_BITS = 8
-CELLS = 1 << CELL_BITS
-"""Cells of the sketch that counts a word's different left neighbours."""
+PARTS = 256
+"""Shares into which the words are dealt to count their different left neighbours."""
 SHARED = 0.3
 """Weight of the shared word distribution, the same in both models."""
 
 
 class Model(NamedTuple):
-    """Columns are the ordinary and the toxic class."""
+    """Columns are the ordinary and the toxic class; ``pair_chance`` has a third one for what both share."""
 
     words: np.ndarray
     chance: np.ndarray
     backoff: np.ndarray
     pairs: np.ndarray
     pair_chance: np.ndarray
-    unknown: np.ndarray
+    unknown: float
     calibration: np.ndarray
 
     def per_word(self, hashes: np.ndarray, pairs: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -55,14 +50,15 @@ class Model(NamedTuple):
             return at, keys[at] == values if len(keys) else np.zeros(len(values), bool)
 
         at, known = find(self.words, hashes)
-        chance, backoff = np.tile(self.unknown, (len(hashes), 1)), np.ones((len(hashes), 2))
+        chance, backoff = np.full((len(hashes), 2), self.unknown), np.ones(len(hashes))
         chance[known], backoff[known] = self.chance[at[known]], self.backoff[at[known]]
-        backoff = np.r_[np.ones((1, 2)), backoff[:-1]]
+        backoff = np.r_[1.0, backoff[:-1]]
         backoff[opens] = 1.0
         at, known = find(self.pairs, np.r_[np.zeros(1, np.uint64), pairs[:-1]])
         known[opens] = False
-        chance = chance * backoff
-        chance[known] += self.pair_chance[at[known]]
+        pair, word = self.pair_chance[at[known]], chance[known]
+        chance = chance * backoff[:, None]
+        chance[known] += pair[:, :2] + pair[:, 2:] * word / word.mean(axis=1, keepdims=True)
         return np.log(chance[:, 1] / chance[:, 0])
 
     def raw(self, column: pa.Array) -> np.ndarray:
@@ -102,71 +98,75 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 )
 
 
-def _sketch_contexts(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task that sketches how many different words precede each word of ``known`` (sorted hashes).
+def _list_contexts(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that lists the different pairs of a word and its left neighbour, each as one number.
 
-    One more sketch takes the word pairs of all words and another all words.  A
-    sketch has ``CELLS`` cells, each holding the longest run of leading zeros of
-    the hashes that fell into it.  The cell-wise maximum of two sketches is the
-    sketch of both inputs, so neither the split into tasks nor copies matter.
+    The upper bits hold the word's position in ``known`` (sorted hashes), then
+    come bits of the pair's hash.  All other words share the next position, and
+    the last one lists the words themselves.  Numbers are sorted and stored byte
+    by byte, which compresses well.
     """
+    bits = np.uint64(64 - (len(known) + 2).bit_length())
 
-    def longest_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = mix(hashes)
-        rest = (hashes >> np.uint64(CELL_BITS)).astype(np.float64)
-        return (hashes & np.uint64(CELLS - 1)).astype(np.int64), (65 - CELL_BITS - np.frexp(rest)[1]).astype(np.uint8)
+    def number(slot: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return (slot.astype(np.uint64) << bits) | (mix(hashes) >> (np.uint64(64) - bits))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((len(known) + 2) * CELLS, np.uint8)
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, fresh, rows = np.zeros(0, np.uint64), [], 0
         for batch in batches:
             for words in read_words(batch.column(0), fold=True, letters=True):
-                cell, run = longest_runs(words.hashes)
-                np.maximum.at(cells, (len(known) + 1) * CELLS + cell, run)
                 inner = np.ones(len(words.hashes) + 1, bool)
                 inner[words.rows] = False
                 second = np.flatnonzero(inner[:-1])
-                cell, run = longest_runs(words.grams(2)[second - 1])
-                np.maximum.at(cells, len(known) * CELLS + cell, run)
+                slot = np.full(len(words.hashes), len(known))
                 if len(known):
-                    at = np.minimum(np.searchsorted(known, words.hashes[second]), len(known) - 1)
-                    found = known[at] == words.hashes[second]
-                    np.maximum.at(cells, at[found] * CELLS + cell[found], run[found])
-        cells = cells.reshape(-1, CELLS)
-        slots = np.flatnonzero(cells.any(axis=1))
-        for first in range(0, len(slots), 1 << 14):
-            slot = slots[first : first + (1 << 14)]
-            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), len(slot), [None, pa.py_buffer(cells[slot].tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), packed.cast(pa.binary())], names=["slot", "cells"])
-
-    return sketch
-
-
-def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Estimated count of each ``slot`` from the sketches of all tasks; a word's sketches come to one task."""
-    slots, merged = np.zeros(0, np.int32), np.zeros((0, CELLS), np.uint8)
-    for batch in batches:
-        cells = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, CELLS)
-        both, back = np.unique(np.r_[slots, np.asarray(batch.column(0))], return_inverse=True)
-        old, merged = merged, np.zeros((len(both), CELLS), np.uint8)
-        merged[back[: len(slots)]] = old
-        np.maximum.at(merged, back[len(slots) :], cells)
-        slots = both
-    empty = (merged == 0).sum(axis=1)
-    estimate = 0.7213 / (1 + 1.079 / CELLS) * CELLS**2 / np.exp2(-merged.astype(float)).sum(axis=1)
-    few = (estimate <= 2.5 * CELLS) & (empty > 0)
-    counts = np.where(few, CELLS * np.log(CELLS / np.maximum(empty, 1)), estimate)
-    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts)], names=["slot", "contexts"])
+                    at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+                    slot = np.where(known[at] == words.hashes, at, slot)
+                fresh += [number(slot[second], words.grams(2)[second - 1]), np.unique(number(np.full(len(slot), len(known) + 1), words.hashes))]
+                rows += len(second)
+                if rows > 1 << 21:
+                    found, fresh, rows = np.unique(np.concatenate([found, *fresh])), [], 0
+                    if len(found) > 1 << 22:
+                        yield deal(found)
+                        found = found[:0]
+        yield deal(np.unique(np.concatenate([found, *fresh])))
+
+    def deal(found: np.ndarray) -> pa.RecordBatch:
+        slot = found >> bits
+        part = (np.where(slot < len(known), slot, found) % np.uint64(PARTS)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(PARTS + 1))
+        found = found[order]
+        packed = [found[i:j].view(np.uint8).reshape(-1, 8).T.tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(packed, pa.binary())], names=["part", "pairs"])
+
+    return contexts
+
+
+def _count_contexts(slots: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Different numbers of each slot; equal numbers come to one task."""
+    bits = np.uint64(64 - slots.bit_length())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, fresh, size = np.zeros(0, np.uint64), [], 0
+        for batch in batches:
+            for packed in batch.column(1):
+                fresh.append(np.frombuffer(packed.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel())
+                size += len(fresh[-1])
+                if size > max(len(found), 1 << 20):
+                    found, fresh, size = np.unique(np.concatenate([found, *fresh])), [], 0
+        slot, counts = np.unique(np.unique(np.concatenate([found, *fresh])) >> bits, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts.astype(np.int64))], names=["slot", "contexts"])
 
+    return count
 
-def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """Different left neighbours, over all texts, of each word of ``known``; then of all words, and the number of words.
 
-    The counts are estimates within a few percent, the same however the texts are spread.
-    """
-    sketches = docs.select("text").mapInArrow(_sketch_contexts(known), "slot int, cells binary")
-    found = sketches.repartition("slot").mapInArrow(_merge_sketches, "slot int, contexts double").toPandas()
-    counts = np.zeros(len(known) + 2)
-    counts[found["slot"].to_numpy(int)] = found["contexts"]
+def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Different left neighbours, over all texts, of each word of ``known``; then of all words, and the number of words."""
+    pairs = docs.select("text").mapInArrow(_list_contexts(known), "part int, pairs binary")
+    found = pairs.repartition("part").mapInArrow(_count_contexts(len(known) + 2), "slot int, contexts long").toPandas()
+    counts = np.bincount(found["slot"].to_numpy(int), found["contexts"], len(known) + 2)
+    counts[-2] = counts[:-1].sum()
     return counts
 
 
@@ -174,53 +174,77 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, seed
     """Fit the models to labelled documents and all documents' word contexts.
 
     ``labels`` has ``doc_id, label`` (1: toxic).  A third of the sample is kept
-    from the counts and calibrates the score.  The driver gets at most
-    ``MODEL_TERMS`` words and as many pairs.
+    from the counts and calibrates the score.  The driver gets the words and
+    word pairs of the other two thirds, whatever the size of the corpus.
     """
     sample = sample_labelled(docs, labels, sample_docs, seed)
     spare = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(3)) == 0
     counted = sample.where(~spare).select("text", "label").mapInArrow(_count_labelled, "size int, term long, head long, n0 long, n1 long")
     terms = counted.groupBy("size", "term").agg(F.first("head").alias("head"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    texts = sample.where(~spare).agg(
-        F.count("*").alias("n"),
-        F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"),
-        F.coalesce(F.sum(word_count()), F.lit(0)).alias("kinds"),
-    ).first()
-    share = texts.toxic / max(texts.n, 1)
-    expected = (F.col("n0") + F.col("n1")) * share
-    terms = terms.where(F.abs(F.col("n1") - expected) > LEAST_SIGMAS * F.sqrt(expected * (1 - share) + 1))
-    frequent = [F.desc(F.col("n0") + F.col("n1")), F.col("term")]
-    words, pairs = (terms.where(F.col("size") == size).orderBy(*frequent).limit(MODEL_TERMS) for size in (1, 2))
-    words, pairs = words.toPandas(), pairs.toPandas()
-    words = words.iloc[np.argsort(words["term"].to_numpy(np.int64).view(np.uint64))]
-    contexts = count_contexts(docs, words["term"].to_numpy(np.int64).view(np.uint64))
-    model = _estimate(words, pairs, contexts, np.array([texts.n - texts.toxic, texts.toxic], float), texts.kinds / max(texts.n, 1))
+    texts = sample.where(~spare).agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+    terms = store(terms.select("size", "term", "head", F.col("n0").cast("int"), F.col("n1").cast("int")), "terms")
+    words, pairs = (_by_term(terms.where(F.col("size") == size).drop("size").toArrow()) for size in (1, 2))
+    contexts = count_contexts(docs, words["term"])
+    model = _estimate(words, pairs, contexts, np.array([texts.n - texts.toxic, texts.toxic], float))
     held = sample.where(spare).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return model._replace(calibration=_calibrate(model, held))
 
 
-def _estimate(words, pairs, contexts: np.ndarray, texts: np.ndarray, words_per_text: float) -> Model:
-    """``words`` stand in the order of their unsigned hashes, ``contexts`` as :func:`count_contexts` returns them."""
+def _by_term(table: pa.Table) -> dict[str, np.ndarray]:
+    """Columns in the order of the unsigned hashes in ``term``; ``count`` has those of both classes."""
+    column = lambda name: table.column(name).to_numpy()
+    order = np.argsort(column("term").view(np.uint64)).astype(np.int32)
+    term, head = (column(name)[order].view(np.uint64) for name in ("term", "head"))
+    return {"term": term, "head": head, "count": np.stack([column("n0")[order], column("n1")[order]], axis=1)}
+
+
+def _own_share(count: np.ndarray, expected: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """How likely each term's rate differs between the classes, from its number of texts in each.
+
+    Under a common rate a term's texts divide as ``expected`` (shares of the
+    classes); otherwise any division is as likely.  How many terms differ is
+    fitted to them all.
+    """
+    odds = np.zeros(len(count), np.float32)
+    logs = np.r_[0.0, np.cumsum(np.log(np.arange(1, count.sum(axis=1).max(initial=0) + 2)))]
+    for part in _slices(len(count)):
+        n = count[part]
+        differs = logs[n].sum(axis=1) - logs[n.sum(axis=1) + 1] - (n * np.log(np.maximum(expected(part), 1e-9))).sum(axis=1)
+        odds[part] = np.exp(np.clip(differs, -80, 80))
+    share = 0.01
+    for _ in range(50 if len(odds) else 0):
+        mean = sum((share * odds[part] / (share * odds[part] + (1 - share))).sum(dtype=float) for part in _slices(len(odds))) / len(odds)
+        share = min(max(mean, 1e-9), 0.5)
+    return share * odds / (share * odds + (1 - share))
+
+
+def _slices(count: int) -> list[slice]:
+    return [slice(i, i + (1 << 18)) for i in range(0, count, 1 << 18)]
+
+
+def _estimate(words: dict[str, np.ndarray], pairs: dict[str, np.ndarray], contexts: np.ndarray, texts: np.ndarray) -> Model:
+    """``words`` and ``pairs`` come from :func:`_by_term`, ``contexts`` from :func:`count_contexts`."""
     *known, everything, kinds = contexts
     total = max(everything + kinds, 1)
-    shared = (np.array(known) + 1) / total
+    shared = ((np.array(known) + 1) / total)[:, None]
     unknown = (max(everything - sum(known), 0) / max(kinds - len(known), 1) + 1) / total
-    keys = words["term"].to_numpy(np.int64).view(np.uint64)
-    count = words[["n0", "n1"]].to_numpy(float)
-    above = np.maximum(count - DISCOUNT, 0)
-    chance = (1 - SHARED) * above / (np.maximum(texts, 1) * words_per_text) + SHARED * shared[:, None]
-
-    heads = np.searchsorted(keys, pairs["head"].to_numpy(np.int64).view(np.uint64))
-    heads = np.minimum(heads, max(len(keys) - 1, 0))
-    found = keys[heads] == pairs["head"].to_numpy(np.int64).view(np.uint64) if len(keys) else np.zeros(0, bool)
-    pairs, heads = pairs[found], heads[found]
-    pair = pairs[["n0", "n1"]].to_numpy(float)
-    above = np.maximum(pair - DISCOUNT, 0) / np.maximum(count[heads], 1)
-    used = np.zeros_like(count)
-    np.add.at(used, heads, above)
-    pair_keys = pairs["term"].to_numpy(np.int64).view(np.uint64)
-    by_key = np.argsort(pair_keys)
-    return Model(keys, chance, np.maximum(1 - used, 0.05), pair_keys[by_key], above[by_key], np.full(2, unknown), np.array([1.0, 0.0]))
+    keys, count = words["term"], words["count"]
+    usual = texts / max(texts.sum(), 1)
+    own = (1 - SHARED) * _own_share(count, lambda part: usual)[:, None]
+    chance = own * np.maximum(count - DISCOUNT, 0) / np.maximum(count.sum(axis=0), 1) + (1 - own) * shared
+
+    heads, pair = np.searchsorted(keys, pairs["head"]).astype(np.int32), pairs["count"]
+    followed = np.stack([np.bincount(heads, pair[:, kind], len(keys)) for kind in (0, 1)], axis=1)
+    both = followed.sum(axis=1)
+    expected = (followed + usual) / (both + 1)[:, None]
+    own = (1 - SHARED) * _own_share(pair, lambda part: expected[heads[part]])
+    pair_chance = np.zeros((len(pair), 3), np.float32)
+    for part in _slices(len(pair)):
+        n, head = pair[part], heads[part]
+        pair_chance[part, :2] = own[part, None] * np.maximum(n - DISCOUNT, 0) / np.maximum(expected[head] * both[head][:, None], 1e-9)
+        pair_chance[part, 2] = (1 - own[part]) * (n.sum(axis=1) - DISCOUNT) / both[head]
+    backoff = np.where(both > 0, DISCOUNT * np.bincount(heads, minlength=len(keys)) / np.maximum(both, 1), 1.0)
+    return Model(keys, chance, backoff, pairs["term"], pair_chance, unknown, np.array([1.0, 0.0]))
 
 
 def _calibrate(model: Model, held: pa.Table) -> np.ndarray:

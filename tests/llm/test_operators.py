@@ -210,6 +210,21 @@ def test_classifiers_tell_held_out_texts(spark):
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(300, 400)) and 0 <= scores[400] <= 1
 
 
+def test_rare_toxic_words_and_pairs_count(spark):
+    """Made-up texts: each toxic one holds a word seen in few others, or common words in an order of its own."""
+    draw = random.Random(6)
+    plain = ["".join(draw.choices("aeilnorst", k=5)) for _ in range(200)]
+    text = lambda *more: " ".join([*draw.choices(plain, k=30), *more])
+    toxic = [text(f"vile{i % 12}") for i in range(84)] + [text("red", "blue", "end") for _ in range(60)]
+    rows = [(t, 1) for t in toxic] + [(text("blue", "red", "end"), 0) for _ in range(1200)]
+    new = [text(f"vile{i}") for i in range(12)] + [text("red", "blue", "end") for _ in range(12)] + [text("blue", "red", "end") for _ in range(24)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([t for t, _ in rows] + new)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(rows)], "doc_id long, label int")
+    scores = {r.doc_id - len(rows): r.toxicity for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert sum(scores[i] > 0.5 for i in range(12)) >= 11 and all(scores[i] > 0.5 for i in range(12, 24))
+    assert sum(scores[i] > 0.5 for i in range(24, 48)) <= 1
+
+
 def test_toxicity_does_not_depend_on_how_rows_are_spread(docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
     first, again = (
