@@ -22,7 +22,7 @@ from qamatch.llm.labelled import fit_logistic, sample_labelled
 from qamatch.llm.scratch import store
 from qamatch.llm.words import mix, read_words
 
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 4_000
 """Labelled documents per class that the models are fitted to, at most."""
 DISCOUNT = 0.75
 PARTS = 256
