@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 """The same definition of a word as a regular expression."""
 
 _BASE = 0x9E3779B97F4A7C15
+_PRIME = 2**31 - 1
 _SLICE_BYTES = 1 << 18
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,30 +43,47 @@ _FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of a hash base and of its inverse modulo the prime, grown on demand."""
 
-    def __init__(self) -> None:
+    def __init__(self, base: int) -> None:
+        self.bases = base, pow(base, -1, _PRIME)
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def get(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < count:
-            size = max(count, 2 * len(self.up))
+        while len(self.up) < count:
+            size = len(self.up)
             self.up, self.down = (
-                np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, dtype=np.uint64)], dtype=np.uint64)
-                for base in (_BASE, pow(_BASE, -1, 2**64))
+                np.r_[powers, _reduce(powers * np.uint64(pow(base, size, _PRIME)))]
+                for powers, base in zip((self.up, self.down), self.bases, strict=True)
             )
         return self.up[:count], self.down[:count]
 
 
-_POWERS = _Powers()
+def _reduce(values: np.ndarray) -> np.ndarray:
+    """Remainders modulo the prime, which is one less than a power of two."""
+    for _ in range(2):
+        values = (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
+    return np.where(values == _PRIME, np.uint64(0), values)
 
 
-def _spans(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of ``values[begin:end]`` for each pair of bounds, alike wherever the span lies."""
-    up, down = _POWERS.get(len(values) + 1)
+_POWERS = _Powers(1_220_703_125), _Powers(630_360_016)
+
+
+def spans(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of ``values[begin:end]`` for each pair of bounds, alike wherever the span lies.
+
+    Two polynomials modulo a prime read 31 bits of each value each, so neither
+    repetition nor length makes different spans meet.
+    """
+    both = np.zeros(len(begin), dtype=np.uint64)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[:-1], out=total[1:])
-    return mix((total[end] - total[begin]) * down[begin])
+    for half, powers in enumerate(_POWERS):
+        up, down = powers.get(len(values) + 1)
+        terms = (values >> np.uint64(31 * half)) & np.uint64(_PRIME)
+        terms *= up[:-1]
+        np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=total[1:])
+        both = (both << np.uint64(31)) | _reduce(_reduce(total[end] - total[begin]) * down[begin])
+    return mix(both)
 
 
 class Words(NamedTuple):
@@ -83,7 +101,7 @@ class Words(NamedTuple):
         """Hash of the ``size`` words from each word on; a text's last ``size - 1`` mean nothing."""
         count = len(self.hashes)
         begin = np.arange(count)
-        return _spans(self.hashes, begin, np.minimum(begin + size, count))
+        return spans(self.hashes, begin, np.minimum(begin + size, count))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,5 +139,5 @@ def read_words(column: pa.Array, fold: bool = False, letters: bool = False) -> I
         inner = inner[inner > 0]
         closes[inner - 1] = solid[inner - 1]
         begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        yield Words(first, _spans(table[text], begin, end), begin, end, np.searchsorted(begin, cuts), text, int(bounds[first]))
+        yield Words(first, spans(table[text], begin, end), begin, end, np.searchsorted(begin, cuts), text, int(bounds[first]))
         first = last
