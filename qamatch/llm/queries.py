@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qamatch.llm import (
     embedding_dedup,
     fingerprints,
+    html_text,
     line_dedup,
     mixing,
     ngram_join,
@@ -120,3 +121,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out().alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, without the page's menus, adverts and other side matter."""
+    pages = html_text.extract_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
