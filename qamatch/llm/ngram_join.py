@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from qamatch.llm.cells import map_cells, spread_pairs
 from qamatch.llm.components import connected_components
 from qamatch.llm.scratch import discard, store
-from qamatch.llm.words import Words, mix, read_words
+from qamatch.llm.words import Words, distinct, mix, read_words
 
 NGRAM_WORDS = 5
 LEAST_PERCENT = 80
@@ -49,7 +49,7 @@ def ngram_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     grams = words.grams(size)
     for begin, end in zip(words.rows[:-1].tolist(), words.rows[1:].tolist(), strict=True):
         if end - begin >= size:
-            yield np.unique(grams[begin : end - size + 1])
+            yield distinct(grams[begin : end - size + 1])
         elif end > begin:
             short = words.hashes[begin:end] * (np.arange(end - begin, dtype=np.uint64) * np.uint64(2) + np.uint64(3))
             yield mix(short.sum(keepdims=True, dtype=np.uint64) + np.uint64(end - begin))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from qamatch.llm.labelled import fit_logistic, sample_labelled
 from qamatch.llm.scratch import store
-from qamatch.llm.words import mix, read_words
+from qamatch.llm.words import distinct, mix, read_words
 
 SAMPLE_DOCS = 4_000
 """Labelled documents per class that the models are fitted to, at most."""
@@ -122,14 +122,14 @@ def _list_contexts(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
                 if len(known):
                     at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
                     slot = np.where(known[at] == words.hashes, at, slot)
-                fresh += [number(slot[second], words.grams(2)[second - 1]), np.unique(number(np.full(len(slot), len(known) + 1), words.hashes))]
+                fresh += [number(slot[second], words.grams(2)[second - 1]), distinct(number(np.full(len(slot), len(known) + 1), words.hashes))]
                 rows += len(second)
                 if rows > 1 << 21:
-                    found, fresh, rows = np.unique(np.concatenate([found, *fresh])), [], 0
+                    found, fresh, rows = distinct(np.concatenate([found, *fresh])), [], 0
                     if len(found) > 1 << 22:
                         yield deal(found)
                         found = found[:0]
-        yield deal(np.unique(np.concatenate([found, *fresh])))
+        yield deal(distinct(np.concatenate([found, *fresh])))
 
     def deal(found: np.ndarray) -> pa.RecordBatch:
         slot = found >> bits
@@ -154,8 +154,8 @@ def _count_contexts(slots: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 fresh.append(np.frombuffer(packed.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel())
                 size += len(fresh[-1])
                 if size > max(len(found), 1 << 20):
-                    found, fresh, size = np.unique(np.concatenate([found, *fresh])), [], 0
-        slot, counts = np.unique(np.unique(np.concatenate([found, *fresh])) >> bits, return_counts=True)
+                    found, fresh, size = distinct(np.concatenate([found, *fresh])), [], 0
+        slot, counts = np.unique(distinct(np.concatenate([found, *fresh])) >> bits, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts.astype(np.int64))], names=["slot", "contexts"])
 
     return count

@@ -16,8 +16,9 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 """The same definition of a word as a regular expression."""
 
-_BASE = 0x9E3779B97F4A7C15
 _PRIME = 2**31 - 1
+_SMALL_SUM = 1 << 23
+"""So many products of small values stay below 64 bits."""
 _SLICE_BYTES = 1 << 18
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -31,13 +32,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted different values; much faster than ``np.unique``, which hashes them first."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``start, start + 1, ...`` of each run, one after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE = np.arange(1, 257, dtype=np.uint64)
 _FOLDED = _BYTE.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
@@ -69,19 +76,21 @@ def _reduce(values: np.ndarray) -> np.ndarray:
 _POWERS = _Powers(1_220_703_125), _Powers(630_360_016)
 
 
-def spans(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def spans(values: np.ndarray, begin: np.ndarray, end: np.ndarray, small: bool = False) -> np.ndarray:
     """Hash of ``values[begin:end]`` for each pair of bounds, alike wherever the span lies.
 
     Two polynomials modulo a prime read 31 bits of each value each, so neither
-    repetition nor length makes different spans meet.
+    repetition nor length makes different spans meet.  Both read all of ``small``
+    values, which are below 512.
     """
     both = np.zeros(len(begin), dtype=np.uint64)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     for half, powers in enumerate(_POWERS):
         up, down = powers.get(len(values) + 1)
-        terms = (values >> np.uint64(31 * half)) & np.uint64(_PRIME)
-        terms *= up[:-1]
-        np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=total[1:])
+        terms = (values if small else (values >> np.uint64(31 * half)) & np.uint64(_PRIME)) * up[:-1]
+        if not small or len(values) > _SMALL_SUM:
+            terms = (terms & np.uint64(_PRIME)) + (terms >> np.uint64(31))
+        np.cumsum(terms, out=total[1:])
         both = (both << np.uint64(31)) | _reduce(_reduce(total[end] - total[begin]) * down[begin])
     return mix(both)
 
@@ -139,5 +148,5 @@ def read_words(column: pa.Array, fold: bool = False, letters: bool = False) -> I
         inner = inner[inner > 0]
         closes[inner - 1] = solid[inner - 1]
         begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        yield Words(first, spans(table[text], begin, end), begin, end, np.searchsorted(begin, cuts), text, int(bounds[first]))
+        yield Words(first, spans(table[text], begin, end, small=True), begin, end, np.searchsorted(begin, cuts), text, int(bounds[first]))
         first = last
