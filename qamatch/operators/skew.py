@@ -64,3 +64,37 @@ def join_hot_keys(
     hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
     cold_part = left.where(~is_hot).join(right.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def join_spread(
+    left: DataFrame,
+    right: DataFrame,
+    key: str | list[str],
+    min_rows: int = DEFAULT_MIN_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner join on ``key`` that spreads keys with many rows on either side, or on both.
+
+    The rows of a hot key form a grid: the left ones are cut into blocks of about
+    ``min_rows``, so are the right ones, and every two blocks meet in a task of
+    their own.  A side is copied only as often as the other side has blocks.  At
+    most ``max_hot_keys`` keys, those with the most joined rows, are spread; their
+    block counts are broadcast.  Without hot keys this is the ordinary join.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = [side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for side, name in ((left, "_l"), (right, "_r"))]
+    blocks = [F.ceil(F.col(name) / min_rows).cast("int").alias(f"{name}_blocks") for name in ("_l", "_r")]
+    hot = counts[0].join(counts[1], keys).where(F.greatest("_l", "_r") > min_rows)
+    hot = hot.orderBy(F.desc(F.col("_l").cast("double") * F.col("_r")), *keys).limit(max_hot_keys).select(*keys, *blocks)
+    rows = hot.collect()
+    if not rows:
+        return left.join(right, keys)
+    grid = F.broadcast(left.sparkSession.createDataFrame(rows, hot.schema))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}_blocks", F.lit(1)))
+        copies = F.sequence(F.lit(0), F.coalesce(f"{other}_blocks", F.lit(1)) - 1)
+        placed = side.join(grid, keys, "left").withColumn(own, block.cast("int")).withColumn(other, F.explode(copies))
+        return placed.drop("_l_blocks", "_r_blocks")
+
+    return dealt(left, "_l", "_r").join(dealt(right, "_r", "_l"), [*keys, "_l", "_r"]).drop("_l", "_r")

@@ -7,8 +7,11 @@ write datasets say where in their docstring.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qamatch.operators import checks, corpus
+from qamatch.operators.groups import linked_groups
+from qamatch.plans import ingest
 from qamatch.session import scratch_path
 from qamatch.sources.staged import read_staged, read_table
 
@@ -75,6 +78,12 @@ def duplicates_as_written(spark: SparkSession, root: str) -> DataFrame:
     return corpus.duplicates_as_written(s.questions, s.answers, s.tags, s.postlinks)
 
 
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Questions that duplicate links declare equivalent, over chains of any length, after the dumps' link updates."""
+    links = ingest.postlinks_upsert(spark, root).where(F.col("link_type_id") == corpus.DUPLICATE_LINK)
+    return linked_groups(links.select("post_id", "related_post_id"))
+
+
 def duplicate_links(spark: SparkSession, root: str) -> DataFrame:
     """Distinct duplicate pairs with their repeat count and first link time."""
     return corpus.duplicate_links(read_staged(spark, root).postlinks)

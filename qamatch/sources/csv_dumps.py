@@ -68,7 +68,7 @@ def file_kind(path: Column) -> Column:
     return F.substring_index(name, "-", 1)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     unquoted = F.transform(
         raw,
@@ -94,7 +94,7 @@ def records(files: DataFrame) -> DataFrame:
         "path",
         "modification_time",
         "kind",
-        _fields(F.col("_recs")[0]).alias("header"),
+        split_fields(F.col("_recs")[0]).alias("header"),
         F.posexplode(F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(1)))).alias(
             "pos", "_rec"
         ),
@@ -103,7 +103,7 @@ def records(files: DataFrame) -> DataFrame:
         "modification_time",
         "kind",
         (F.col("pos") + 1).cast("long").alias("record_no"),
-        _fields(F.col("_rec")).alias("fields"),
+        split_fields(F.col("_rec")).alias("fields"),
         "header",
     )
 
@@ -126,7 +126,7 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
-def _typed(value: Column, spark_type: str) -> Column:
+def typed_value(value: Column, spark_type: str) -> Column:
     v = F.when(value != NULL_MARKER, value)
     if spark_type == "date":
         return parse_creation_date(v)
@@ -147,7 +147,7 @@ def typed_records(classified: DataFrame, kind: str) -> DataFrame:
         "_m", F.map_from_arrays("header", "fields")
     )
     return accepted.select(
-        *[_typed(F.col("_m")[h], t).alias(name) for h, name, t in cols],
+        *[typed_value(F.col("_m")[h], t).alias(name) for h, name, t in cols],
         "path",
         "modification_time",
         "record_no",

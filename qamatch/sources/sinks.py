@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamatch.schemas import CORPUS, CORPUS_COLUMNS
-from qamatch.session import join_path
+from qamatch.session import join_path, scratch_path
 
 CORPUS_DATASETS = {"original": "originals", "duplicate": "duplicates"}
 
@@ -79,6 +79,13 @@ def write_reports(spark: SparkSession, reports: dict[str, Sequence[str]], path:
     )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared scratch folder and read it back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (an earlier load is dropped)."""
     df.write.mode("overwrite").parquet(path)
