@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from qamatch import ALLOWED_TAGS
 from qamatch.functions.dates import as_timestamp, parse_creation_date
-from qamatch.operators.skew import DEFAULT_MIN_ROWS, join_hot_keys
+from qamatch.operators.skew import DEFAULT_MIN_ROWS, hot_keys, join_hot_keys, join_spread
 from qamatch.schemas import CORPUS_COLUMNS
 
 DUPLICATE_LINK = 3
+MAX_HOT_TEXTS = 100
+"""Most-linked originals whose question text is broadcast, at most."""
 
 HISTOGRAM_BUCKETS = ("1-2", "3-4", "5-10", "11-20", "21+")
 
@@ -225,22 +227,35 @@ def label_links(
     if text_from == "duplicate":
         return attach_text(labelled.drop("related_post_id"), questions)
     if text_from == "original":
-        return attach_text(labelled, questions, key="related_post_id")
+        return _attach_original_text(labelled, questions, pairs, hot_min_rows)
     raise ValueError(f"text_from must be 'duplicate' or 'original', not {text_from!r}")
 
 
+def _attach_original_text(labelled: DataFrame, questions: DataFrame, pairs: DataFrame, hot_min_rows: int) -> DataFrame:
+    """Like :func:`attach_text` with the original's text, which is broadcast for the most-linked originals."""
+    hot = hot_keys(pairs, "related_post_id", hot_min_rows, MAX_HOT_TEXTS)
+    if not hot:
+        return attach_text(labelled, questions, key="related_post_id")
+    is_hot = F.coalesce(F.col("related_post_id").isin(hot), F.lit(False))
+    texts = question_rows(questions).withColumnRenamed("id", "related_post_id").where(is_hot).distinct()
+    rows = labelled.where(is_hot).join(F.broadcast(texts), "related_post_id").select(*CORPUS_COLUMNS)
+    return rows.unionByName(attach_text(labelled.where(~is_hot), questions, key="related_post_id"))
+
+
 def duplicates_as_written(
     questions: DataFrame,
     answers: DataFrame,
     tags: DataFrame,
     postlinks: DataFrame,
     allowed: Sequence[str] = ALLOWED_TAGS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """The duplicates corpus with bag semantics over the tables as stored.
 
     Every answer of the original is a class, the original's text and date are
     copied onto the duplicate, and repeated rows in any input multiply the
-    output.  Kept for comparison with the de-duplicated default.
+    output.  Kept for comparison with the de-duplicated default.  An original with
+    more than ``hot_min_rows`` links or answers is spread over several tasks.
     """
     links = postlinks.where(F.col("link_type_id") == DUPLICATE_LINK).select(
         "post_id", F.col("related_post_id").alias("rid")
@@ -252,12 +267,9 @@ def duplicates_as_written(
         parse_creation_date("creation_date").alias("date"),
         F.col("body").alias("text"),
     )
-    return (
-        links.join(ans, "rid")
-        .join(tg, "rid")
-        .join(qs, "rid")
-        .select(F.col("post_id").alias("id"), "answer_id", "date", "text", "tag")
-    )
+    labelled = join_spread(links, ans.join(tg, "rid"), "rid", hot_min_rows)
+    rows = join_hot_keys(labelled, qs, "rid", hot_min_rows, MAX_HOT_TEXTS, count_in=links)
+    return rows.select(F.col("post_id").alias("id"), "answer_id", "date", "text", "tag")
 
 
 def corpus(
@@ -480,6 +492,7 @@ def duplicate_lag(
     tags: DataFrame,
     postlinks: DataFrame,
     allowed: Sequence[str] = ALLOWED_TAGS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """How long after its original a duplicate is asked, per allow-listed tag of the original.
 
@@ -491,11 +504,11 @@ def duplicate_lag(
     """
     spark = questions.sparkSession
     dates = question_rows(questions).select("id", "date").where(F.col("date").isNotNull()).distinct()
+    # An original has one date and at most one row per allowed tag.
+    targets = dates.join(allowed_tags(tags, allowed), "id").select(F.col("id").alias("related_post_id"), F.col("date").alias("o"), "tag")
     lag = (
-        duplicate_link_pairs(postlinks)
+        join_hot_keys(duplicate_link_pairs(postlinks), targets, "related_post_id", min_rows=hot_min_rows)
         .join(dates.select(F.col("id").alias("post_id"), F.col("date").alias("d")), "post_id")
-        .join(dates.select(F.col("id").alias("related_post_id"), F.col("date").alias("o")), "related_post_id")
-        .join(allowed_tags(tags, allowed).withColumnRenamed("id", "related_post_id"), "related_post_id")
         .select("tag", F.datediff(F.to_date("d"), F.to_date("o")).alias("lag_days"))
     )
     per_tag = lag.groupBy("tag").agg(

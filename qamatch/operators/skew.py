@@ -48,16 +48,18 @@ def join_hot_keys(
     min_rows: int = DEFAULT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     how: str = "inner",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``key`` (``how`` 'inner' or 'left') that broadcasts ``right``'s rows of the hottest keys.
 
     ``right`` must hold a bounded number of rows per key: the broadcast side is
     at most ``max_hot_keys`` times that bound.  Without hot keys this is the
     ordinary join.  Rows of ``left`` with a null key take the ordinary path.
+    ``count_in`` is a cheaper table whose hot keys are those of ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = hot_keys(left, key, min_rows, max_hot_keys)
+    hot = hot_keys(left if count_in is None else count_in, key, min_rows, max_hot_keys)
     if not hot:
         return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

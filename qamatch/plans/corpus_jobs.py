@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qamatch.operators import checks, corpus
+from qamatch.operators import checks, corpus, vocabulary
 from qamatch.operators.groups import linked_groups
 from qamatch.plans import ingest
 from qamatch.session import scratch_path
@@ -78,6 +78,17 @@ def duplicates_as_written(spark: SparkSession, root: str) -> DataFrame:
     return corpus.duplicates_as_written(s.questions, s.answers, s.tags, s.postlinks)
 
 
+def vocabulary_growth(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Rows per tag and month of both corpora, and the estimated number of different terms up to then.
+
+    The texts' summaries go to ``store_dir``; :func:`vocabulary.add_texts` adds later months to them.
+    """
+    s = read_staged(spark, root)
+    store_dir = store_dir or scratch_path(spark, "vocabulary")
+    vocabulary.add_texts(corpus.corpus(s.questions, s.answers, s.tags, s.postlinks), store_dir)
+    return vocabulary.growth(spark, store_dir)
+
+
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Questions that duplicate links declare equivalent, over chains of any length, after the dumps' link updates."""
     links = ingest.postlinks_upsert(spark, root).where(F.col("link_type_id") == corpus.DUPLICATE_LINK)

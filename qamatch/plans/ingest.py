@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from qamatch import ALLOWED_TAGS
 from qamatch.operators import corpus, merge
 from qamatch.sources import csv_dumps, xml_dumps
 from qamatch.sources.jdbc import read_jdbc_table
-from qamatch.sources.sinks import read_corpus, replace_table, write_corpus
+from qamatch.sources.sinks import read_corpus, replace_table, stored, write_corpus
 from qamatch.sources.staged import read_staged, read_table
 from qamatch.session import join_path, scratch_path
 
@@ -107,12 +108,16 @@ def ingest_xml_links(lines: DataFrame, store_dir: str, batch_size: int = 50_000)
     after a stop, or a file sent again, never doubles a record.  Rows are
     range-partitioned on ``(source_file, line_no)``, so a large dump file is
     written by several tasks.  Malformed lines go to ``<store_dir>/_quarantine``
-    in the same way.  Files hold at most ``batch_size`` rows.
+    in the same way.  Files hold at most ``batch_size`` rows.  If a file sent again has
+    no lines left for one of the two, a row without a line number takes the place of
+    the old ones; :func:`stored_links` and :func:`quarantined_lines` leave it out.
     """
+    spark = lines.sparkSession
     links = xml_dumps.typed_links(xml_dumps.row_records(lines))
     for rows, name in ((links, "links"), (xml_dumps.malformed_lines(lines), "_quarantine")):
+        emptied = _emptied_files(lines, rows, join_path(store_dir, name))
         (
-            rows.withColumn("source_file", F.col("file"))
+            rows.unionByName(emptied, allowMissingColumns=True).withColumn("source_file", F.col("file"))
             .repartitionByRange("source_file", "line_no")
             .sortWithinPartitions("source_file")
             .write.mode("overwrite")
@@ -121,9 +126,32 @@ def ingest_xml_links(lines: DataFrame, store_dir: str, batch_size: int = 50_000)
             .partitionBy("source_file")
             .parquet(join_path(store_dir, name))
         )
-    return lines.sparkSession.read.parquet(join_path(store_dir, "links")).select(
-        "file", "line_no", "id", "creation_date", "post_id", "related_post_id", "link_type_id"
-    )
+    return stored_links(spark, store_dir)
+
+
+def _emptied_files(lines: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """``file`` of each loaded file that has rows in the store at ``path`` but none now."""
+    spark = lines.sparkSession
+    try:
+        known = spark.read.schema("source_file string").parquet(path).select(F.col("source_file").alias("file")).distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file string")
+    loaded = known.join(lines.select("file").distinct(), "file", "left_semi")
+    return stored(loaded.join(rows.select("file").distinct(), "file", "left_anti"), "emptied-files")
+
+
+def stored_links(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All link records of a link store, none if no valid line was ever loaded."""
+    columns = "file string, line_no long, id long, creation_date timestamp_ntz, post_id long, related_post_id long, link_type_id int"
+    return spark.read.schema(columns).parquet(join_path(store_dir, "links")).where("line_no is not null").drop("source_file")
+
+
+def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Malformed lines of the newest version of each file in a link store."""
+    path = join_path(store_dir, "_quarantine")
+    return spark.read.schema("file string, line_no long, line string").parquet(path).where("line_no is not null").drop("source_file")
 
 
 def xml_postlinks_ingest(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:

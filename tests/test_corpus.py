@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from qamatch.operators import checks, corpus, corpus_sql
+from qamatch.operators import checks, corpus, corpus_sql, vocabulary
 from qamatch.plans import corpus_jobs
+from qamatch.sources.staged import read_staged
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -132,8 +138,6 @@ def test_staged_checks_write_offending_rows(spark, sf0001, tmp_out):
 
 
 def test_hot_originals_join_equals_plain_join(spark, sf001):
-    from qamatch.sources.staged import read_staged
-
     s = read_staged(spark, sf001)
     pairs = corpus.duplicate_link_pairs(s.postlinks)
     plain = corpus.label_links(pairs, s.questions, s.answers, s.tags, hot_min_rows=10**12)
@@ -144,9 +148,39 @@ def test_hot_originals_join_equals_plain_join(spark, sf001):
 
 
 def test_hot_originals_in_integrity_report(spark, odd):
-    from qamatch.sources.staged import read_staged
-
     s = read_staged(spark, odd)
     plain = checks.link_integrity_report(s.questions, s.answers, s.tags, s.postlinks, hot_min_rows=10**12)
     split = checks.link_integrity_report(s.questions, s.answers, s.tags, s.postlinks, hot_min_rows=2)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_hot_originals_change_no_rows(spark, sf0001):
+    s = read_staged(spark, sf0001)
+    pairs = corpus.duplicate_link_pairs(s.postlinks)
+    for job in (
+        lambda hot: corpus.duplicates_as_written(s.questions, s.answers, s.tags, s.postlinks, hot_min_rows=hot),
+        lambda hot: corpus.label_links(pairs, s.questions, s.answers, s.tags, text_from="original", hot_min_rows=hot),
+        lambda hot: corpus.duplicate_lag(s.questions, s.tags, s.postlinks, hot_min_rows=hot),
+    ):
+        plain, split = (Counter(map(tuple, job(hot).collect())) for hot in (10**12, 3))
+        assert plain == split and plain
+
+
+def test_vocabulary_grows_alike_month_by_month(spark, tmp_path):
+    draw = random.Random(3)
+    rows = [("t" if i % 3 else "u", datetime.datetime(2019, 1 + i % 4, 1), " ".join(f"w{draw.randrange(4000)}" for _ in range(40))) for i in range(600)]
+    rows += [("t", datetime.datetime(2019, 1, 2), None), ("t", datetime.datetime(2019, 2, 2), "<p></p>"), ("t", None, "undated")]
+    texts = spark.createDataFrame(rows, "tag string, date timestamp_ntz, text string")
+    once, monthly = str(tmp_path / "once"), str(tmp_path / "monthly")
+    vocabulary.add_texts(texts, once)
+    for month in range(1, 5):
+        vocabulary.add_texts(texts.where(F.month("date") == month), monthly)
+    found = {(row.tag, row.month): (row.n_rows, row.n_terms) for row in vocabulary.growth(spark, once).collect()}
+    assert found == {(row.tag, row.month): (row.n_rows, row.n_terms) for row in vocabulary.growth(spark, monthly).collect()}
+    for tag in "tu":
+        seen = set()
+        for month in range(1, 5):
+            held = [text for name, date, text in rows if name == tag and date and date.month == month]
+            seen |= {word for text in held if text and text[0] == "w" for word in text.split()}
+            n_rows, n_terms = found[tag, f"2019-{month:02}"]
+            assert n_rows == len(held) and abs(n_terms - len(seen)) <= 0.05 * len(seen)

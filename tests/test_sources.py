@@ -86,6 +86,22 @@ def test_xml_lines(spark):
     assert typed[3].related_post_id is None and typed[3].link_type_id == 3
 
 
+def test_link_store_follows_mended_files(spark, tmp_out):
+    # Made-up dump lines, some of them cut off.
+    load = lambda rows: ingest.ingest_xml_links(spark.createDataFrame(rows, "file string, line_no bigint, line string"), tmp_out)
+    found = lambda: (
+        sorted((row.file, row.id) for row in ingest.stored_links(spark, tmp_out).collect()),
+        sorted((row.file, row.line) for row in ingest.quarantined_lines(spark, tmp_out).collect()),
+    )
+    cut, whole = '<row Id="2', '<row Id="2" />'
+    assert load([("a.xml", 1, cut)]).collect() == []
+    assert found() == ([], [("a.xml", cut)])
+    load([("a.xml", 1, whole), ("b.xml", 1, whole), ("b.xml", 2, cut)])
+    assert found() == ([("a.xml", 2), ("b.xml", 2)], [("b.xml", cut)])
+    load([("b.xml", 1, cut)])
+    assert found() == ([("a.xml", 2)], [("b.xml", cut)])
+
+
 def test_links_loaded_twice_are_stored_once(spark, tmp_out):
     # Made-up dump lines, one of them cut off.
     lines = spark.createDataFrame(
