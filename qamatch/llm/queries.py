@@ -33,7 +33,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix of 150% of all words, weighted 3, 1, 2, ... by source."""
     docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
-    return mixing.mix_sources(docs).withColumn("taken", F.col("copies") * F.col("size"))
+    mixed = mixing.mix_sources(docs).withColumn("taken", F.col("copies") * F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def shards(spark: SparkSession, root: str) -> DataFrame:

@@ -29,3 +29,12 @@ def test_packed_sequences_hold_their_tokens(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = [i for t in docs.collect() for i in [*tokenizer.encode(t.text, add_special_tokens=False).ids, 1]]
     assert sorted(np.frombuffer(b"".join(rows.ids), "<u4").tolist()) == sorted(want)
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    text = lambda name: "\n".join(f"{name}{i} and more words" for i in range(9))
+    docs = spark.createDataFrame([(1, text("a"), "x", 1), (2, text("a") + "\nrest", "y", 2), (3, None, None, 3)], "doc_id long, text string, removed string, _row long")
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text, r.removed) for r in left.collect()} == {(1, text("a"), "x"), (2, "rest", "y"), (3, None, None)}
+    assert {(r.doc_id, r.removed, r._row) for r in corpus_pipeline.remove_near_duplicates(spark, left, "").collect()} == {(1, "x", 1), (2, "y", 2), (3, None, 3)}
