@@ -17,15 +17,27 @@ from qamatch.llm.scratch import store
 from qamatch.session import join_path
 
 
+def _aside(docs: DataFrame, name: str) -> DataFrame:
+    """Rename a column of the documents whose name a stage uses for its own result."""
+    return docs.withColumnRenamed(name, f"_documents_{name}")
+
+
+def _back(docs: DataFrame, name: str) -> DataFrame:
+    return docs.drop(name).withColumnRenamed(f"_documents_{name}", name)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the limit."""
-    scored = toxicity.score_toxicity(docs, learnable_labels(spark, root, "toxic"))
-    return scored.where(F.col("toxicity") < MOST_TOXIC).select(docs.columns)
+    scored = toxicity.score_toxicity(_aside(docs, "toxicity"), learnable_labels(spark, root, "toxic"))
+    return _back(scored.where(F.col("toxicity") < MOST_TOXIC), "toxicity").select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out blocks of lines that stand in an earlier document; every document stays."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = _back(line_dedup.drop_repeated_lines(_aside(docs, "removed")), "removed")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,12 +45,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
     Rows are told apart by a number of their own, as ids may repeat or be missing.
     """
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = store(_aside(docs, "_row").withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = ngram_join.join_similar(rows.select(F.col("_row").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row"))
     firsts = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    return _back(rows.join(firsts, "_row", "left_semi"), "_row").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
