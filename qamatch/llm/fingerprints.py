@@ -2,7 +2,8 @@
 
 A spot signature is a chain of content words that follows a common word.  The
 set of a text's signatures survives edits elsewhere in the text, and two texts
-are as alike as their sets (Jaccard).
+are as alike as their sets (Jaccard).  Alike sets have similar lengths and share
+one of their rarest signatures, which is how the corpus is searched for them.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qamatch.llm.components import connected_components
 from qamatch.llm.expressions import let
-
+from qamatch.llm.scratch import store
 
 ANCHORS = (
     "a an and are as at by for from he in is it of on or she that the this to was with "
@@ -23,30 +25,35 @@ ANCHORS = (
 )
 """Function words of English, French, German and Spanish."""
 CHAIN_WORDS = 2
+LEAST_PERCENT = 80
 _RANGES = 32
+_HALF = 2**31
+"""Moves 32-bit checksums into the range of signed integers."""
 
 
 def spot_signatures(text: Column) -> Column:
     """Sorted distinct signatures of a text, as an array of 32-bit numbers.
 
     A signature hashes the ``CHAIN_WORDS`` content words after a run of anchors,
-    reading letters and digits in lower case only.  A text without any has the
-    hash of its words as its only signature, so equal texts always match; a
-    null text counts as empty.
+    reading letters and digits in lower case only.  In a text without any, every
+    word counts as an anchor.  A text too short for that has the hash of its
+    words as its only signature; a null text counts as empty.
     """
     words = F.concat(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     anchors = "|".join(ANCHORS.split())
     marked = F.regexp_replace(words, rf"(?<![^ ])(?:{anchors}) ", "\x01")
     chain = "[^ \x01]+ \x01*" * CHAIN_WORDS
     chains = F.regexp_extract_all(marked, F.lit(f"\x01(?=({chain}))"), F.lit(1))
-    number = lambda word: F.crc32(F.translate(word, "\x01", "").cast("binary"))
-    chains = F.array_sort(F.array_distinct(F.transform(chains, number)))
-    return let(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.crc32(words.cast("binary")))))
+    number = lambda word: (F.crc32(F.translate(word, "\x01", "").cast("binary")) - _HALF).cast("int")
+    numbers = lambda found: F.array_sort(F.array_distinct(F.transform(found, number)))
+    every = F.regexp_extract_all(words, F.lit("(?<![^ ])[^ ]+ (?=(" + "[^ ]+ " * CHAIN_WORDS + "))"), F.lit(1))
+    found = let(numbers(chains), lambda found: F.when(F.size(found) > 0, found).otherwise(numbers(every)))
+    return let(found, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(number(words))))
 
 
 def as_text(signatures: Column) -> Column:
     """A fingerprint as a string: eight hexadecimal digits per signature."""
-    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
+    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s + F.lit(_HALF))), 8, "0")), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -95,3 +102,77 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut))
     docs = docs.withColumn("edited", edited).drop("next_text")
     return docs.withColumn("edited_signatures", spot_signatures(F.col("edited")))
+
+
+def group_alike(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """Add ``component_id``, which is equal for rows tied by links of at least ``percent`` % likeness.
+
+    ``docs`` needs ``doc_id`` and ``signatures`` (:func:`spot_signatures`).
+    ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
+    included.  Texts without words are linked with nothing; a row without an id
+    takes that of its group, if there is one.  A column ``component_id`` of
+    ``docs`` is replaced.
+    """
+    sets = docs.where(F.col("signatures") != spot_signatures(F.lit(""))).groupBy("signatures").agg(F.min("doc_id").alias("id"))
+    sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "signature-sets")
+    ties = _tie(_candidates(sets, percent), sets, percent)
+    groups = sets.select("id", "node", *_digest("signatures")).join(ties, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = groups.groupBy("component").agg(F.min("id").alias("_first"))
+    groups = groups.join(firsts, "component").select("_digest", "_digest2", "_first")
+    found = docs.select("*", *_digest("signatures")).join(groups, ["_digest", "_digest2"], "left")
+    return found.withColumn("component_id", F.coalesce("_first", "doc_id")).drop("_digest", "_digest2", "_first")
+
+
+def _digest(signatures: str) -> list[Column]:
+    """128 bits that stand for a set in joins."""
+    return [F.xxhash64(signatures).alias("_digest"), F.xxhash64(F.lit(2), signatures).alias("_digest2")]
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets by length band and rare signature: ``band, signature, node, n``; alike sets meet in at least one group.
+
+    Alike sets of at most ``n`` signatures differ in fewer than ``n * (100 - percent) / 100 + 1``
+    of each other's, so they share one among that many of their rarest.  Signatures that no
+    other set has come first and need no group, which settles most sets without a neighbour.
+    The lengths of alike sets lie in the same band or in neighbouring ones.
+    """
+    places = sets.select("node", F.size("signatures").alias("n"), F.explode("signatures").alias("signature"))
+    usage = places.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = places.join(usage, "signature").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("shared"))
+    rarest = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))
+    shared = shared.withColumn("rarest", rarest.cast("int")).where("rarest > 0")
+    band = F.floor(F.log("n") / F.log(F.lit(100.001 / percent))).cast("int")
+    shared = shared.select("node", "n", F.explode(F.array(band, band + 1)).alias("band"), F.slice("shared", 1, F.col("rarest")).alias("shared"))
+    return store(shared.select("band", F.explode("shared.signature").alias("signature"), "node", "n"), "candidates")
+
+
+def _tie(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` of all sets with links between members of one group.
+
+    Each group's first set is compared with all others, and then leaves the
+    group.  Copies of one text are mostly tied by that, so few pairs are left
+    whose sets are not tied yet; only those are listed and compared.
+    """
+    group, links, ties = ["band", "signature"], None, None
+    for last in (False, True):
+        if ties is not None:
+            members = members.drop("component").join(ties, "node", "left")
+        else:
+            members = members.withColumn("component", F.lit(None).cast("long"))
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        pivots = members.groupBy(group).agg(
+            F.min(F.struct("node", "n", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        members = store(members.join(pivots.where("low < high").select(*group, "pivot"), group), "untied")
+        one = members.select(*group, F.struct("node", "n", "component").alias("pivot")) if last else None
+        pairs = members.drop("pivot").join(one, group) if last else members
+        pairs = pairs.where("pivot.node < node and pivot.component != component")
+        near = F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent
+        pairs = pairs.where(near).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("signatures").alias(f"of_{end}")), end)
+        found = store(pairs.where(likeness(F.col("of_a"), F.col("of_b")) * 100 >= percent).select("a", "b"), "links")
+        links = found if links is None else links.unionByName(found)
+        ties = connected_components(links)
+        members = members.where("node != pivot.node").drop("pivot")
+    return ties

@@ -20,6 +20,7 @@ from qamatch.llm import (
     substring_dedup,
     toxicity,
 )
+from qamatch.llm.scratch import store
 from qamatch.session import join_path
 
 SHARDS = 40
@@ -62,17 +63,22 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_path: str | None
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of each text, and how like it is to an edited copy and to the next document."""
+    """Fingerprint of each text, how like it is to an edited copy and to the next document, and its group of near duplicates."""
     compared = fingerprints.compare_with_edits(_table(spark, root, "documents"))
-    return compared.select(
+    compared = compared.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("signatures")).alias("fingerprint"),
+        "signatures",
         fingerprints.as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         fingerprints.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
     )
+    grouped = fingerprints.group_alike(store(compared, "fingerprints"))
+    return grouped.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("signatures")).alias("fingerprint"),
+        "edited_fingerprint", "near_edited", "near_next", "component_id",
+    )
 
 
 def line_deduplication(spark: SparkSession, root: str) -> DataFrame:

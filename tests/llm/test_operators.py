@@ -197,6 +197,35 @@ def test_fingerprints_follow_edits(spark):
     assert rows[6].signatures == rows[7].signatures
 
 
+def test_alike_fingerprints_equal_all_pairs(spark):
+    # Made-up texts: copies with a few words changed, exact copies, texts without function words, and odd rows.
+    draw = random.Random(9)
+    texts: list[str | None] = []
+    for i in range(40):
+        anchors = ["the", "of", "in"] if i % 4 else ["xyz"]
+        words = [draw.choice(anchors) if j % 3 == 0 else "".join(draw.choices("bcdfgklm", k=3)) for j in range(draw.randint(1, 150))]
+        for _ in range(draw.randint(1, 8)):
+            texts.append(" ".join(words))
+            words[draw.randrange(len(words))] = draw.choice(["new", "the"])
+    texts += [None, "", " ?! ", "one", "one", "two words", texts[0]]
+    draw.shuffle(texts)
+    rows = [(3 * i + 2, text, "x") for i, text in enumerate(texts)]
+    prints = spark.createDataFrame(rows, "doc_id long, text string, component_id string").withColumn("signatures", fingerprints.spot_signatures(F.col("text")))
+    for percent in (80, 50):
+        got = fingerprints.group_alike(prints, percent).orderBy("doc_id").collect()
+        root = {r.doc_id: r.doc_id for r in got}
+        for i, one in enumerate(got):
+            for other in got[:i]:
+                a, b = set(one.signatures), set(other.signatures)
+                if re.search(r"\w", one.text or "") and 100 * len(a & b) >= percent * len(a | b):
+                    old, new = sorted((root[one.doc_id], root[other.doc_id]), reverse=True)
+                    root = {k: new if v == old else v for k, v in root.items()}
+        assert {r.doc_id: r.component_id for r in got} == root and len(set(root.values())) < 0.7 * len(texts)
+    odd = prints.where("text = 'one'").withColumn("doc_id", F.lit(None).cast("long"))
+    assert [r.component_id for r in fingerprints.group_alike(odd).collect()] == [None, None]
+    assert fingerprints.group_alike(prints.limit(0)).count() == 0
+
+
 def test_classifiers_tell_held_out_texts(spark):
     draw = random.Random(4)
     plain = ["".join(draw.choices("aeilnorst", k=5)) for _ in range(300)]
