@@ -67,16 +67,22 @@ def prepare_from_corpus(
     duplicates: DataFrame,
     config: TrainingConfig = TrainingConfig(),
     materialise_dir: str | None = None,
+    later: DataFrame | None = None,
 ) -> TrainingData:
     """Lazy split, pruning, labels and features of a corpus.
 
+    With ``later`` all duplicates are training rows, and these corpus rows are the test rows.
+
     With ``materialise_dir`` the labels, the term frequencies of the training
     and test rows and the IDF weights are written there once and read back, so
     the many actions of a training run (size checks, fits, scoring) never re-run
     the split and text plans.
     """
     spark = originals.sparkSession
-    split_df = split.stratified_split(duplicates, config.fraction, config.seed)
+    if later is None:
+        split_df = split.stratified_split(duplicates, config.fraction, config.seed)
+    else:
+        split_df = duplicates.withColumn("split", F.lit("train")).unionByName(later.withColumn("split", F.lit("test")))
     training = split.training_union(split_df, originals)
     classes = split.class_support(training, config.threshold)
     labels = features.label_index(classes)
@@ -545,6 +551,27 @@ def train_from_corpus(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_corpus(spark, path)
 
 
+def backtest_later_duplicates(spark: SparkSession, root: str, config: TrainingConfig = TrainingConfig()) -> DataFrame:
+    """Train on the whole staged corpus, then rank the answers of duplicates that the link dumps add later.
+
+    Unlike a random split, this shows what a model trained today does with
+    tomorrow's duplicates.  Per tag: ``num_classes``; ``n_later``, the new
+    duplicates; ``n_covered``, those whose answer is a trained class; and the
+    ``average_rank`` of the right class over these, null for fewer than two classes.
+    """
+    path = scratch_path(spark, "backtest")
+    staged = read_staged(spark, root)
+    orig, dup = _stored_corpus(spark, root, config, path)
+    links = merge.postlinks_upsert(staged.postlinks.where(F.lit(False)), ingest.dump_links(spark, root))
+    later = corpus.duplicates(staged.questions, staged.answers, staged.tags, links, config.tags)
+    later = stored_table(later.join(dup, ["tag", "id", "answer_id"], "left_anti").select(*dup.columns), join_path(path, "later"))
+    d = prepare_from_corpus(orig, dup, config, materialise_dir=path, later=later)
+    new = later.groupBy("tag").agg(F.count(F.lit(1)).alias("n_later"))
+    return _evaluate(d).join(new, "tag", "left").select(
+        "tag", "num_classes", F.coalesce("n_later", F.lit(0)).cast("long").alias("n_later"), F.col("n_test").alias("n_covered"), "average_rank"
+    )
+
+
 def train_evaluate_tag(spark: SparkSession, root: str, tag: str = "python") -> DataFrame:
     """Weighted one-vs-rest training and evaluation of one tag."""
     return evaluate(spark, root, (tag,), require_two_classes=True)

@@ -77,6 +77,26 @@ def test_evaluations_agree(spark, root, tmp_out):
     assert [r.value for r in spark.read.text(tmp_out + "/report").select("value").collect()] == lines
 
 
+def test_backtest_ranks_later_duplicates(spark, root, tmp_out):
+    # Made-up later links: a new duplicate for each python answer, a known one, one withdrawn again, and one of an answer without a class.
+    more = {
+        "questions": [(7000, "matrix plot axis"), (7001, "socket timeout retry"), (7002, "socket"), (7003, "rare"), (8000, "rare")],
+        "answers": [(800, 8000, 1)],
+        "tags": [(8000, "python")],
+        "postlinks": [],
+    }
+    columns = {"questions": "id long, body string", "answers": "id long, parent_id long, score int", "tags": "id long, tag string", "postlinks": "id long"}
+    for name, rows in more.items():
+        staged = spark.read.parquet(f"{root}/{name}.parquet")
+        staged.unionByName(spark.createDataFrame(rows, columns[name]), allowMissingColumns=True).write.parquet(f"{tmp_out}/{name}.parquet")
+    element = '<row Id="{}" CreationDate="2019-07-01T00:00:00.000" PostId="{}" RelatedPostId="{}" LinkTypeId="{}" />'
+    links = [(91, 7000, 2, 3), (92, 7001, 1, 3), (93, 1001, 1, 3), (94, 7002, 1, 3), (94, 7002, 1, 1), (95, 7003, 8000, 3)]
+    lines = [("links/1.xml", i + 1, element.format(*link)) for i, link in enumerate(links)]
+    spark.createDataFrame(lines, STAGED["postlink_xml"]).write.parquet(f"{tmp_out}/postlink_xml.parquet")
+    rows = {r.tag: tuple(r)[1:] for r in training.backtest_later_duplicates(spark, tmp_out).collect()}
+    assert rows == {"python": (2, 3, 2, 1.0), "java": (1, 0, 0, None), "javascript": (0, 0, 0, None)}
+
+
 def test_model_summaries(spark, root):
     shares = {r.answer_id: (r.n_test, r.n_pos, r.observed_share) for r in training.model_calibration(spark, root).collect()}
     assert shares == {101: (20, 10, 0.5), 102: (20, 10, 0.5), 103: (10, 10, 1.0)}
