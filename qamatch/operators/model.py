@@ -4,11 +4,10 @@ A fitted model set is an ordinary DataFrame,
 ``(tag, label, answer_id, intercept, coef array<double>)``, one row per answer
 class.  It can be saved, reloaded and applied to new questions.
 
-Fitting uses Spark ML's ``LogisticRegression`` once per class.  The training
-features are written once to the shared scratch folder, partitioned by tag, so
-each fit reads only its tag's files and a lost executor never forces the whole
-corpus plan to be recomputed.  Fits of different classes run concurrently from
-a bounded pool of driver threads; Spark schedules their jobs side by side.
+All models of all tags are fitted in one Spark job: a few classes of a tag share
+a task, which holds their rows and a sample of the tag's other rows and fits one
+class after the other.  ``FitSettings.rows_per_fit`` bounds both, so neither the
+number of jobs nor the size of a task grows with the classes or the rows.
 
 Scoring never shuffles the test rows: classes are packed into chunks of at most
 ``chunk_size`` coefficient vectors per tag, and the chunk table is broadcast
@@ -19,12 +18,12 @@ rows may share one tag) is spread over many tasks.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qamatch.operators.features import dot, explode_nonzero
@@ -38,23 +37,83 @@ DEFAULT_CHUNK_SIZE = 256
 ONLY_CLASS_INTERCEPT = 5.0
 # Largest coefficient table that is broadcast for scoring.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Classes of one tag that are fitted in the same task and share its sample of other rows.
+TASK_CLASSES = 4
 
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Options of each binary model: no regularisation, intercept, unit-variance scaling, 100 iterations."""
+    """Options of each binary model: no regularisation, intercept, unit-variance scaling, 100 iterations.
+
+    A fit reads about ``rows_per_fit`` rows of its class and as many of its tag
+    at most.  Of larger ones it reads a random sample whose rows weigh more, so
+    that both sides keep their total weight.
+    """
 
     reg_param: float = 0.0
     max_iter: int = 100
     standardization: bool = True
     class_weight: str | None = "balanced"
-    parallelism: int | None = None
+    rows_per_fit: int = 50_000
 
 
 def sigmoid(margin):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def _minimise(loss: Callable, start: np.ndarray, most: int, tolerance: float = 1e-9) -> np.ndarray:
+    """Minimum of a convex function by L-BFGS; ``loss`` returns its value and gradient."""
+    at, steps = start, []
+    value, slope = first, _ = loss(at)
+    for _ in range(most):
+        move, scales = -slope, []
+        for step, change in reversed(steps):
+            scales.append(step @ move / (step @ change))
+            move = move - scales[-1] * change
+        if steps:
+            move = move * (steps[-1][0] @ steps[-1][1]) / (steps[-1][1] @ steps[-1][1])
+        for step, change in steps:
+            move = move + (scales.pop() - change @ move / (step @ change)) * step
+        size = 1.0
+        new_value, new_slope = loss(at + move)
+        while new_value > value + 1e-4 * size * (slope @ move) and size > 1e-9:
+            size /= 2
+            new_value, new_slope = loss(at + size * move)
+        if new_value >= value:
+            break
+        step, change = size * move, new_slope - slope
+        if step @ change > 0:
+            steps = [*steps[-9:], (step, change)]
+        gain, at, value, slope = value - new_value, at + step, new_value, new_slope
+        if gain <= tolerance * first:
+            break
+    return at
+
+
+def _fit_binary(
+    row: np.ndarray, bucket: np.ndarray, value: np.ndarray, width: int, target: np.ndarray, weight: np.ndarray, settings: FitSettings
+) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients of one weighted logistic model over sparse rows."""
+    weight = weight / weight.sum()
+    mean = np.bincount(bucket, weight[row] * value, width)
+    spread = np.sqrt(np.maximum(np.bincount(bucket, weight[row] * value**2, width) - mean**2, 0))
+    varies = spread > 1e-9
+    scale = np.where(varies, 1 / np.where(varies, spread, 1), 0)
+    value = value * scale[bucket]
+    penalty = settings.reg_param * (np.ones(width) if settings.standardization else scale**2)
+    sign = np.where(target, -1.0, 1.0)
+
+    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        coef = at[1:]
+        margin = sign * (at[0] + np.bincount(row, value * coef[bucket], len(target)))
+        pull = weight * sign * np.exp(-np.logaddexp(0, -margin))
+        slope = np.bincount(bucket, value * pull[row], width) + penalty * coef
+        return weight @ np.logaddexp(0, margin) + penalty @ coef**2 / 2, np.r_[pull.sum(), slope]
+
+    found = _minimise(loss, np.zeros(width + 1), settings.max_iter)
+    return float(found[0]), found[1:] * scale
+
+
 def fit_one_vs_rest(
     features: DataFrame,
     weights: DataFrame,
@@ -63,9 +122,9 @@ def fit_one_vs_rest(
 ) -> DataFrame:
     """Fit one weighted binary logistic model per ``(tag, label)`` of ``weights``.
 
-    ``features`` holds the training rows ``(tag, label, features)``, the
-    features an ML vector (sparse vectors stay sparse) or an ``array<double>``;
-    ``weights`` one row per class with ``pos_weight`` and ``neg_weight``
+    ``features`` holds the training rows ``(tag, label, features array<double>)``;
+    further columns such as an id only tell equal rows apart when rows are sampled.
+    ``weights`` has one row per class with ``pos_weight`` and ``neg_weight``
     (``class_weights``).  With ``class_weight=None`` every row weighs 1.  The
     only class of a tag has no negative rows to fit: its model has zero
     coefficients and a fixed intercept.
@@ -74,63 +133,61 @@ def fit_one_vs_rest(
     spark = features.sparkSession
     if settings.class_weight not in ("balanced", None):
         raise ValueError("class_weight must be 'balanced' or None")
-    # One row per model to fit: the driver must know each fit it launches.
-    problems = weights.select("tag", "label", "answer_id", "pos_weight", "neg_weight").collect()
-    if not problems:
-        empty = spark.createDataFrame([], MODEL_SCHEMA)
-        if model_dir is not None:
-            empty.write.mode("overwrite").parquet(model_dir)
-        return empty
-
-    train_dir = scratch_path(spark, "ovr-train")
-    features.select("tag", "label", "features").write.partitionBy("tag").parquet(train_dir)
-
-    dense_input = features.schema["features"].dataType.simpleString().startswith("array")
-
-    width = len(spark.read.parquet(train_dir).select("features").first()["features"])
-
-    def fit(problem) -> tuple:
-        if problem["pos_weight"] == 0:
-            return problem["tag"], int(problem["label"]), int(problem["answer_id"]), ONLY_CLASS_INTERCEPT, [0.0] * width
-        data = spark.read.parquet(train_dir).where(F.col("tag") == problem["tag"])
-        positive = F.col("label") == problem["label"]
-        data = data.select(
-            (array_to_vector("features") if dense_input else F.col("features")).alias("features"),
-            positive.cast("double").alias("target"),
-            F.when(positive, F.lit(problem["pos_weight"]))
-            .otherwise(F.lit(problem["neg_weight"]))
-            .alias("weight"),
+    balanced = settings.class_weight == "balanced"
+    by_tag = Window.partitionBy("tag")
+    share = lambda rows: F.least(F.lit(1.0), settings.rows_per_fit / rows)
+    classes = (
+        features.groupBy("tag", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(weights.select("tag", "label", "answer_id", "pos_weight", "neg_weight"), ["tag", "label"])
+        .select(
+            "tag", "label", "answer_id", "pos_weight", "neg_weight",
+            share(F.col("n")).alias("own_share"),
+            share(F.sum("n").over(by_tag)).alias("tag_share"),
+            F.floor(F.max("label").over(by_tag) / TASK_CLASSES).cast("int").alias("last_task"),
         )
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol="target",
-            regParam=settings.reg_param,
-            maxIter=settings.max_iter,
-            standardization=settings.standardization,
-            fitIntercept=True,
-            family="binomial",
-        )
-        if settings.class_weight == "balanced":
-            lr.setWeightCol("weight")
-        model = lr.fit(data)
-        return (
-            problem["tag"],
-            int(problem["label"]),
-            int(problem["answer_id"]),
-            float(model.intercept),
-            [float(x) for x in model.coefficients.toArray()],
+    )
+    # A row below the tag's share goes to every task of its tag, one below its class's share to that class's task.
+    chance = F.shiftrightunsigned(F.xxhash64(*features.columns), 11) / F.lit(2.0**53)
+    own_task = F.floor(F.col("label") / TASK_CLASSES).cast("int")
+    sparse = F.filter(F.transform("features", lambda x, i: F.struct(i.alias("bucket"), x.alias("value"))), lambda e: e["value"] != 0)
+    dealt = (
+        features.withColumn("chance", chance)
+        .join(classes, ["tag", "label"])
+        .where("chance < own_share")
+        .withColumn("general", F.col("chance") < F.col("tag_share"))
+        .select(
+            "tag", "label", "answer_id", "pos_weight", "neg_weight", "own_share", "tag_share", "general",
+            F.size("features").alias("width"),
+            F.transform(sparse, lambda e: e["bucket"]).alias("buckets"),
+            F.transform(sparse, lambda e: e["value"]).alias("values"),
+            F.explode(F.when(F.col("general"), F.sequence(F.lit(0), "last_task")).otherwise(F.array(own_task))).alias("task"),
         )
+    )
 
-    # Each fit runs its own small jobs; run enough of them side by side to keep
-    # the cluster busy, but never more driver threads than useful.
-    default_workers = max(2, min(32, spark.sparkContext.defaultParallelism))
-    workers = min(len(problems), settings.parallelism or default_workers)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = list(pool.map(fit, problems))
-    models = spark.createDataFrame(rows, MODEL_SCHEMA)
-    if model_dir is not None:
-        models.write.mode("overwrite").parquet(model_dir)
-    return models
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        label, general, width = rows["label"].to_numpy(), rows["general"].to_numpy(), int(rows["width"].iloc[0])
+        row = np.repeat(np.arange(len(rows)), rows["buckets"].str.len())
+        bucket, value = np.concatenate(rows["buckets"].to_numpy()).astype(int), np.concatenate(rows["values"].to_numpy())
+        models = []
+        for k in np.unique(label[label // TASK_CLASSES == key[1]]):
+            target = label == k
+            one = rows.iloc[int(np.argmax(target))]
+            if one["pos_weight"] == 0:
+                models.append((key[0], k, one["answer_id"], ONLY_CLASS_INTERCEPT, np.zeros(width)))
+                continue
+            sides = (one["pos_weight"], one["neg_weight"]) if balanced else (1.0, 1.0)
+            weight = np.where(target, sides[0] / one["own_share"], general * sides[1] / one["tag_share"])
+            intercept, coef = _fit_binary(row, bucket, value, width, target, weight, settings)
+            models.append((key[0], k, one["answer_id"], intercept, coef))
+        return pd.DataFrame(models, columns=["tag", "label", "answer_id", "intercept", "coef"])
+
+    # A fixed number of partitions: these small inputs take long to fit and must not be merged into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    models = dealt.repartition(tasks, "tag", "task").groupBy("tag", "task").applyInPandas(fit, MODEL_SCHEMA)
+    path = model_dir or scratch_path(spark, "models")
+    models.write.parquet(path)
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
 def mean_coefficients(train_features: DataFrame, labels: DataFrame, num_terms: int) -> DataFrame:

@@ -10,8 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +48,6 @@ class TrainingData:
     idf: DataFrame
     train_features: DataFrame
     test_features: DataFrame
-    train_vectors: DataFrame
 
 
 def stored_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -106,7 +103,6 @@ def prepare_from_corpus(
         )
         train_tf = stored.where(F.col("split") == "train").drop("split")
         test_tf = stored.where(F.col("split") == "test").drop("split")
-    train_vectors = train_tf.join(labels.select("tag", "answer_id", "label"), ["tag", "answer_id"])
     train_tf = features.expand_tf(train_tf)
     test_tf = features.expand_tf(test_tf)
     idf_long = features.idf_weights(train_tf, config.num_terms)
@@ -129,7 +125,6 @@ def prepare_from_corpus(
         idf=idf_long,
         train_features=train_features,
         test_features=test_features,
-        train_vectors=train_vectors,
     )
 
 
@@ -317,27 +312,9 @@ def fit_models(
     settings: model.FitSettings = model.FitSettings(),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the one-vs-rest models of every tag; a tag's only class gets a constant one.
-
-    The training rows go to the fits as sparse vectors: each tag's hashed
-    counts scaled by that tag's IDF with ``ElementwiseProduct``.  The IDF
-    vectors (one per tag, ``num_terms`` values each) are the only data brought
-    to the driver.
-    """
+    """Fit the one-vs-rest models of every tag; a tag's only class gets a constant one."""
     weights = features.class_weights(features.class_balance(d.labels))
-    idf_by_tag = {r["tag"]: r["idf"] for r in features.idf_vectors(d.idf).collect()}
-    parts = [
-        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf_vec", outputCol="features")
-        .transform(d.train_vectors.where(F.col("tag") == tag))
-        .select("tag", "label", "features")
-        for tag, idf in sorted(idf_by_tag.items())
-    ]
-    if not parts:
-        return model.fit_one_vs_rest(d.train_features.select("tag", "label", "features"), weights, settings, model_dir)
-    train = parts[0]
-    for part in parts[1:]:
-        train = train.unionByName(part)
-    return model.fit_one_vs_rest(train, weights, settings, model_dir)
+    return model.fit_one_vs_rest(d.train_features.select("tag", "id", "label", "features"), weights, settings, model_dir)
 
 
 def ovr_train(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:

@@ -180,3 +180,35 @@ def test_ranks_are_a_permutation(spark):
         assert sorted(ranks) == list(range(1, len(probs) + 1))
         order = sorted(range(len(probs)), key=lambda i: (-probs[i], i))
         assert [ranks[i] for i in order] == list(range(1, len(probs) + 1))
+
+
+def test_bounded_fits_stay_close_to_full_ones(spark):
+    rng = np.random.default_rng(11)
+    labels = np.repeat([0, 1, 2, 3, 4, 5], [6000, 900, 500, 300, 200, 100])
+    # Made-up features: each class leans towards one of them.
+    x = rng.normal(size=(len(labels), 6)) + 1.2 * np.eye(6)[labels]
+    feats = spark.createDataFrame(
+        [(i, "t", int(l), [float(v) for v in row]) for i, (l, row) in enumerate(zip(labels, x))],
+        "id bigint, tag string, label int, features array<double>",
+    )
+    n = len(labels)
+    weights = spark.createDataFrame(
+        [("t", k, 1000 + k, 1 - float(np.mean(labels == k)), float(np.mean(labels == k))) for k in range(6)],
+        "tag string, label int, answer_id bigint, pos_weight double, neg_weight double",
+    )
+    full, bounded = (
+        {r.label: np.r_[r.intercept, r.coef] for r in model.fit_one_vs_rest(feats, weights, model.FitSettings(rows_per_fit=b)).collect()}
+        for b in (n, 2000)
+    )
+    assert set(full) == set(bounded) == set(range(6))
+    for k in full:
+        own = k + 1
+        assert full[k][own] > 0.8
+        assert abs(full[k] - bounded[k]).max() < 0.5
+        assert np.argmax(bounded[k][1:]) == k
+
+
+def test_no_training_rows_give_no_models(spark):
+    feats = spark.createDataFrame([], "tag string, label int, features array<double>")
+    weights = spark.createDataFrame([], "tag string, label int, answer_id bigint, pos_weight double, neg_weight double")
+    assert model.fit_one_vs_rest(feats, weights).collect() == []
