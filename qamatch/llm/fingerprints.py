@@ -114,7 +114,8 @@ def group_alike(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     ``docs`` is replaced.
     """
     sets = docs.where(F.col("signatures") != spot_signatures(F.lit(""))).groupBy("signatures").agg(F.min("doc_id").alias("id"))
-    sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "signature-sets")
+    sets = sets.withColumns({"node": F.monotonically_increasing_id(), "bits": _parities(F.col("signatures"))})
+    sets = store(sets, "signature-sets")
     ties = _tie(_candidates(sets, percent), sets, percent)
     groups = sets.select("id", "node", *_digest("signatures")).join(ties, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = groups.groupBy("component").agg(F.min("id").alias("_first"))
@@ -128,8 +129,25 @@ def _digest(signatures: str) -> list[Column]:
     return [F.xxhash64(signatures).alias("_digest"), F.xxhash64(F.lit(2), signatures).alias("_digest2")]
 
 
+def _parities(signatures: Column) -> Column:
+    """256 bits, as four numbers: whether a set has an odd count of signatures in each of 256 slots.
+
+    Two sets differ in at least as many signatures as these bits differ.
+    """
+    bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63).cast("int"))
+    mine = lambda k: F.filter(signatures, lambda s: F.shiftright(s, 6).bitwiseAND(3) == k)
+    return F.array(*(F.aggregate(mine(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s))) for k in range(4)))
+
+
+def _may_be_alike(n: Column, bits: Column, other_n: Column, other_bits: Column, percent: int) -> Column:
+    """False only for two sets that are surely less than ``percent`` % alike, judged by sizes and parities."""
+    apart = sum((F.bit_count(F.get(bits, k).bitwiseXOR(F.get(other_bits, k))) for k in range(4)), F.lit(0))
+    near = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent
+    return near & (apart * (100 + percent) <= (n + other_n) * (100 - percent))
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets by length band and rare signature: ``band, signature, node, n``; alike sets meet in at least one group.
+    """Sets by length band and rare signature: ``band, signature, node, n, bits``; alike sets meet in at least one group.
 
     Alike sets of at most ``n`` signatures differ in fewer than ``n * (100 - percent) / 100 + 1``
     of each other's, so they share one among that many of their rarest.  Signatures that no
@@ -143,7 +161,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     shared = shared.withColumn("rarest", rarest.cast("int")).where("rarest > 0")
     band = F.floor(F.log("n") / F.log(F.lit(100.001 / percent))).cast("int")
     shared = shared.select("node", "n", F.explode(F.array(band, band + 1)).alias("band"), F.slice("shared", 1, F.col("rarest")).alias("shared"))
-    return store(shared.select("band", F.explode("shared.signature").alias("signature"), "node", "n"), "candidates")
+    shared = shared.join(sets.select("node", "bits"), "node")
+    return store(shared.select("band", F.explode("shared.signature").alias("signature"), "node", "n", "bits"), "candidates")
 
 
 def _tie(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -151,7 +170,8 @@ def _tie(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Each group's first set is compared with all others, and then leaves the
     group.  Copies of one text are mostly tied by that, so few pairs are left
-    whose sets are not tied yet; only those are listed and compared.
+    whose sets are not tied yet; only those are listed, and only those whose
+    sizes and parities leave room for a link are compared.
     """
     group, links, ties = ["band", "signature"], None, None
     for last in (False, True):
@@ -161,13 +181,13 @@ def _tie(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members = members.withColumn("component", F.lit(None).cast("long"))
         members = members.withColumn("component", F.coalesce("component", "node"))
         pivots = members.groupBy(group).agg(
-            F.min(F.struct("node", "n", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.min(F.struct("node", "n", "bits", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
         )
         members = store(members.join(pivots.where("low < high").select(*group, "pivot"), group), "untied")
-        one = members.select(*group, F.struct("node", "n", "component").alias("pivot")) if last else None
+        one = members.select(*group, F.struct("node", "n", "bits", "component").alias("pivot")) if last else None
         pairs = members.drop("pivot").join(one, group) if last else members
         pairs = pairs.where("pivot.node < node and pivot.component != component")
-        near = F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent
+        near = _may_be_alike(*(F.col(c) for c in ("n", "bits", "pivot.n", "pivot.bits")), percent)
         pairs = pairs.where(near).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("signatures").alias(f"of_{end}")), end)
