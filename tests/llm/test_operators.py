@@ -24,6 +24,7 @@ from qamatch.llm import (
     substring_dedup,
     toxicity,
 )
+from qamatch.llm.components import connected_components
 from qamatch.llm.words import read_words
 
 SCHEMA = "doc_id long, text string, source string, signature long"
@@ -314,3 +315,10 @@ def test_odd_and_empty_embeddings(spark):
     odd = spark.createDataFrame(rows, "vec_id long, embedding array<double>, bucket string")
     assert {1, 2, 3, 4} <= {r.vec_id for r in embedding_dedup.link_embeddings(odd).collect()}
     assert embedding_dedup.link_embeddings(odd.limit(0)).count() == 0
+
+
+def test_components_of_more_than_a_million_links(spark):
+    links = spark.range(1_200_000).select((F.col("id") * 2).alias("a"), (F.col("id") * 2 + 1).alias("b"))
+    found = connected_components(links)
+    assert found.count() == 2_400_000
+    assert found.where("component != node - node % 2").count() == 0
