@@ -7,6 +7,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from qamatch.operators import corpus
 from qamatch.plans import ingest
@@ -151,3 +152,19 @@ def test_reports_one_file_per_tag(spark, tmp_out):
         back = spark.read.text(f"{tmp_out}/reports/tag={tag}")
         assert back.rdd.getNumPartitions() == 1
         assert [r.value for r in back.collect()] == lines
+
+
+def _long_dump(kind: str, records: int) -> tuple[str, bytes]:
+    """A made-up dump file of ``records`` records and one whose id is no number."""
+    header = ",".join(name for name, _, _ in csv_dumps.DUMP_COLUMNS[kind])
+    width = len(csv_dumps.DUMP_COLUMNS[kind])
+    rest = ["NA"] * (width - 2) + ['"' + "made-up text\n" * 12 + '"']
+    lines = [",".join([str(i), *rest]) for i in range(1, records + 1)] + [",".join(["x", *rest])]
+    return f"dumps/{kind}-1.csv", "\n".join([header, *lines]).encode("latin-1")
+
+
+def test_memory_follows_the_length_of_a_dump_file(spark):
+    # 8 MB in one file: were all its records held once per record, they would take 400 GB.
+    files = _files(spark, [_long_dump("Answers", 50_000)])
+    loaded = csv_dumps.load_kind(files, "Answers").agg(F.count("*"), F.sum("id"), F.min(F.length("body"))).first()
+    assert tuple(loaded) == (50_000, 50_000 * 50_001 // 2, 156)
