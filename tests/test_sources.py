@@ -9,8 +9,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from qamatch.operators import corpus
+from qamatch.operators import corpus, merge
 from qamatch.plans import ingest
+from qamatch.schemas import ANSWERS
 from qamatch.sources import csv_dumps, sinks, xml_dumps
 from qamatch.sources.staged import read_staged, read_table
 
@@ -168,3 +169,11 @@ def test_memory_follows_the_length_of_a_dump_file(spark):
     files = _files(spark, [_long_dump("Answers", 50_000)])
     loaded = csv_dumps.load_kind(files, "Answers").agg(F.count("*"), F.sum("id"), F.min(F.length("body"))).first()
     assert tuple(loaded) == (50_000, 50_000 * 50_001 // 2, 156)
+
+
+def test_long_dump_merged_into_staged_answers(spark):
+    dump = csv_dumps.typed_records(csv_dumps.parse_dumps(_files(spark, [_long_dump("Answers", 50_000)])), "Answers")
+    staged = spark.createDataFrame([(7, 1, "old", 1, None, None), (60_000, 1, "kept", 1, None, None)], ANSWERS)
+    merged = merge.answers_upsert(staged, dump)
+    assert merged.count() == 50_001
+    assert {row.id for row in merged.where("body in ('old', 'kept')").collect()} == {60_000}
