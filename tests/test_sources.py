@@ -177,3 +177,8 @@ def test_long_dump_merged_into_staged_answers(spark):
     merged = merge.answers_upsert(staged, dump)
     assert merged.count() == 50_001
     assert {row.id for row in merged.where("body in ('old', 'kept')").collect()} == {60_000}
+
+
+def test_long_dump_ingested_in_one_pass(spark, tmp_out):
+    summary = ingest.ingest_csv_dumps(_files(spark, [_long_dump("Tags", 100_000), _long_dump("Answers", 50_000)]), tmp_out)
+    assert {(row.kind, row.n_loaded, row.n_rejected) for row in summary.collect()} == {("Tags", 100_000, 1), ("Answers", 50_000, 1)}
