@@ -182,3 +182,8 @@ def test_long_dump_merged_into_staged_answers(spark):
 def test_long_dump_ingested_in_one_pass(spark, tmp_out):
     summary = ingest.ingest_csv_dumps(_files(spark, [_long_dump("Tags", 100_000), _long_dump("Answers", 50_000)]), tmp_out)
     assert {(row.kind, row.n_loaded, row.n_rejected) for row in summary.collect()} == {("Tags", 100_000, 1), ("Answers", 50_000, 1)}
+
+
+def test_rejected_record_at_the_end_of_a_long_dump(spark):
+    rejected = csv_dumps.quarantine(csv_dumps.parse_dumps(_files(spark, [_long_dump("Answers", 50_000)])))
+    assert [(row.record_no, row.reason) for row in rejected.collect()] == [(50_001, "bad_id")]
