@@ -187,3 +187,8 @@ def test_long_dump_ingested_in_one_pass(spark, tmp_out):
 def test_rejected_record_at_the_end_of_a_long_dump(spark):
     rejected = csv_dumps.quarantine(csv_dumps.parse_dumps(_files(spark, [_long_dump("Answers", 50_000)])))
     assert [(row.record_no, row.reason) for row in rejected.collect()] == [(50_001, "bad_id")]
+
+
+def test_long_question_dump(spark):
+    loaded = csv_dumps.load_kind(_files(spark, [_long_dump("Questions", 50_000)]), "Questions")
+    assert tuple(loaded.agg(F.count("*"), F.countDistinct("id"), F.count("title")).first()) == (50_000, 50_000, 0)
