@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from qamatch import ALLOWED_TAGS
 from qamatch.operators import corpus, merge
 from qamatch.sources import csv_dumps, xml_dumps
+from qamatch.sources.sinks import stored
 from qamatch.session import join_path
 
 
@@ -181,6 +182,10 @@ def ingest_link_stream(
     updates = join_path(work_dir, "link_updates")
     rejects = join_path(work_dir, "quarantine")
     labelled = join_path(work_dir, "labelled")
+    if label_with is not None:
+        questions, answers, tags = label_with
+        # The same for every batch, so it is built once.
+        targets = stored(_link_targets(answers, tags, allowed), "link-targets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
@@ -188,10 +193,9 @@ def ingest_link_stream(
         versions = _link_versions(lines)
         versions.write.mode("overwrite").parquet(_batch_dir(updates, batch_id))
         if label_with is not None:
-            questions, answers, tags = label_with
             logged = spark.read.parquet(_batch_dir(updates, batch_id))
             duplicate_links = logged.where(F.col("link_type_id") == corpus.DUPLICATE_LINK)
-            rows = _label_link_rows(duplicate_links, questions, answers, tags, allowed)
+            rows = _label_link_rows(duplicate_links, questions, targets)
             rows.write.mode("overwrite").parquet(_batch_dir(labelled, batch_id))
         lines.unpersist()
 
@@ -201,20 +205,33 @@ def ingest_link_stream(
     )
 
 
-def _label_link_rows(links: DataFrame, questions, answers, tags, allowed) -> DataFrame:
+# Question ids of one batch that are broadcast to read only their texts.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def _link_targets(answers: DataFrame, tags: DataFrame, allowed: Sequence[str]) -> DataFrame:
+    """``(related_post_id, tag, answer_id)`` of every question that a duplicate link can take its label from."""
+    best = corpus.best_answers(answers).select(F.col("parent_id").alias("id"), "answer_id")
+    return corpus.allowed_tags(tags, allowed).join(best, "id").withColumnRenamed("id", "related_post_id")
+
+
+def _label_link_rows(links: DataFrame, questions: DataFrame, targets: DataFrame) -> DataFrame:
+    """Duplicate-corpus rows of a batch's links, with each link's id and version.
+
+    A batch needs few of the questions, so the others are dropped where they are read.
+    """
     pairs = links.select(
         F.col("id").alias("link_id"), "_version", "post_id", "related_post_id"
     )
-    targets = corpus.allowed_tags(tags, allowed).join(
-        corpus.best_answers(answers).select(F.col("parent_id").alias("id"), "answer_id"), "id"
-    ).withColumnRenamed("id", "related_post_id")
-    return (
-        pairs.join(targets, "related_post_id")
-        .select("link_id", "_version", F.col("post_id").alias("id"), "answer_id", "tag")
-        .join(corpus.question_rows(questions), "id")
-        .select("link_id", "_version", "id", "answer_id", "date", "text", "tag")
-        .distinct()
+    labels = pairs.join(targets, "related_post_id").select(
+        "link_id", "_version", F.col("post_id").alias("id"), "answer_id", "tag"
     )
+    labels = stored(labels.distinct(), "link-labels")
+    ids = stored(labels.select("id").distinct(), "link-questions")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = corpus.question_rows(questions).join(ids, "id", "left_semi").distinct()
+    return labels.join(texts, "id").select("link_id", "_version", "id", "answer_id", "date", "text", "tag")
 
 
 _LINK_SCHEMA = (

@@ -83,3 +83,18 @@ def test_link_stream_keeps_latest_state_and_labels_final_links(spark, tmp_path):
     assert links == {10: 1, 11: 3}
     rows = [(r.tag, r.id, r.answer_id, r.text) for r in dumps.labelled_duplicates(spark, work).collect()]
     assert rows == [("python", 3, 100, "<p>dup2</p>")]
+
+
+def test_a_link_batch_shuffles_only_its_own_questions(spark):
+    questions = spark.createDataFrame(
+        [(i, f"<p>{i}</p>", "2019-01-01 00:00:00") for i in (1, 1, 2, 3)], "id bigint, body string, creation_date string"
+    )
+    targets = spark.createDataFrame([(9, "python", 90), (9, "java", 90)], "related_post_id bigint, tag string, answer_id bigint")
+    version = "struct<rank:int,time:timestamp,path:string,pos:bigint>"
+    links = spark.createDataFrame(
+        [(5, (1, None, "a", 1), 1, 9), (6, (1, None, "a", 2), 4, 9)], f"id bigint, _version {version}, post_id bigint, related_post_id bigint"
+    )
+    rows = dumps._label_link_rows(links, questions, targets)
+    assert sorted((r.id, r.tag, r.answer_id, r.text) for r in rows.collect()) == [(1, "java", 90, "<p>1</p>"), (1, "python", 90, "<p>1</p>")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
