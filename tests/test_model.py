@@ -212,3 +212,20 @@ def test_no_training_rows_give_no_models(spark):
     feats = spark.createDataFrame([], "tag string, label int, features array<double>")
     weights = spark.createDataFrame([], "tag string, label int, answer_id bigint, pos_weight double, neg_weight double")
     assert model.fit_one_vs_rest(feats, weights).collect() == []
+
+
+def test_scoring_spreads_rows_over_tasks(spark):
+    rows = spark.createDataFrame(
+        [("t", i, 1, [0.0, float(i), 0.5, 0.0]) for i in range(40)], "tag string, id bigint, answer_id bigint, features array<double>"
+    ).coalesce(1)
+    coefs = {0: [9.0, 0.1, -2.0, 3.0], 1: [0.0, -0.2, 0.4, 7.0]}
+    models = spark.createDataFrame([("t", k, k, 0.25, c) for k, c in coefs.items()], model.MODEL_SCHEMA)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    scored = model.score(rows, models)
+    try:
+        assert scored.select(F.spark_partition_id().alias("task")).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    for r in model.scores_long(scored).collect():
+        assert r.margin == pytest.approx(0.25 + r.id * coefs[r.label][1] + 0.5 * coefs[r.label][2])
