@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -214,6 +215,29 @@ def test_no_training_rows_give_no_models(spark):
     assert model.fit_one_vs_rest(feats, weights).collect() == []
 
 
+def test_a_fit_needs_little_more_memory_than_its_weights():
+    rng = np.random.default_rng(5)
+    rows, filled, width = 80_000, 50, 300
+    row, bucket = np.repeat(np.arange(rows), filled), rng.integers(0, width, rows * filled)
+    value, target = rng.random(rows * filled), rng.random(rows) < 0.2
+    tracemalloc.start()
+    model._fit_binary(row, bucket, value, width, target, np.ones(rows), model.FitSettings(max_iter=2))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.8 * value.nbytes
+
+
+def test_blocks_do_not_change_a_fit(monkeypatch):
+    rng = np.random.default_rng(6)
+    row, bucket, value = np.repeat(np.arange(200), 4), rng.integers(0, 9, 800), rng.random(800)
+    fit = lambda: model._fit_binary(row, bucket, value, 9, np.arange(200) % 3 == 0, np.ones(200), model.FitSettings(reg_param=0.1))
+    whole = fit()
+    monkeypatch.setattr(model, "FIT_BLOCK", 7)
+    cut = fit()
+    assert whole[0] == pytest.approx(cut[0], abs=1e-6)
+    assert np.allclose(whole[1], cut[1], atol=1e-6)
+
+
 def test_scoring_spreads_rows_over_tasks(spark):
     rows = spark.createDataFrame(
         [("t", i, 1, [0.0, float(i), 0.5, 0.0]) for i in range(40)], "tag string, id bigint, answer_id bigint, features array<double>"
