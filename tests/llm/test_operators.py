@@ -76,6 +76,20 @@ def test_ngram_join_equals_all_pairs(docs, ngram, percent):
     assert ngram_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_a_cell_of_near_copies_is_tied_as_a_whole():
+    draw = np.random.default_rng(3)
+    hashes = lambda count: draw.integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2)
+    common, sets, count = hashes(600), [], 96
+    for _ in range(count):
+        own = common.copy()
+        own[draw.permutation(600)[:20]] = hashes(20)
+        sets.append(np.unique(own))
+    columns = {name: pa.array([0] * count) for name in ("block", "low", "high")}
+    lists = {"grams": ngram_join._lists(sets), "parity": ngram_join._lists([ngram_join.parity(s) for s in sets])}
+    links = ngram_join._compare(85)(pa.table({"id": pa.array(range(count)), **columns, **lists}), np.array([0]))
+    assert links.num_rows == count - 1
+
+
 def test_alike_sets_share_a_signature():
     draw = np.random.default_rng(5)
     for size in [*range(1, 60), 300, 2000]:
