@@ -57,6 +57,12 @@ def test_most_similar_equals_all_pairs(questions, k, least, earlier):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_most_similar_is_the_same_in_small_blocks(questions):
+    *_, asked, known = questions
+    whole = {tuple(row) for row in most_similar(asked, known).collect()}
+    assert {tuple(row) for row in most_similar(asked, known, asked_rows=20, known_rows=30).collect()} == whole
+
+
 def test_most_similar_without_rows(questions):
     *_, asked, known = questions
     assert most_similar(asked.limit(0), known).isEmpty()
