@@ -64,3 +64,25 @@ def test_xml_dump_of_unknown_attributes(spark, tmp_out):
     rows = {tuple(row) for row in xml_files.load_xml_dump(spark, path, store).select("Id", "Name", "Age", "id2").collect()}
     assert rows == {("1", " A &\né ", None, None), (None, "", "null", None), ("01", None, None, "x")}
     assert xml_files.load_xml_dump(spark, path, store).count() == 6
+
+
+def test_xml_dump_read_by_several_tasks(spark, tmp_out, small_splits):
+    # A long value and references at places where the file is cut.
+    values = ["", " a ", 'x="1" <b> & \n\t', "é\U0001F600", "y" * 1500, "<row Id='0'/>"]
+    signs = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\n": "&#10;", "\t": "&#9;"}
+    rows = [(str(i), values[i % len(values)]) for i in range(300)]
+    path = os.path.join(tmp_out, "posts.xml")
+    with open(path, "w", encoding="utf-8") as file:
+        lines = (f'<row Id="{i}"\n  Text="{"".join(signs.get(sign, sign) for sign in text)}"/>\n' for i, text in rows)
+        file.writelines(['<?xml version="1.0"?>\n<rows>\n', *lines, "</rows>\n"])
+    records = xml_files.xml_records(spark, path)
+    assert records.rdd.getNumPartitions() > 5
+    assert sorted(map(tuple, records.collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("other", ['<!-- <row Id="3"/> -->', '<note><![CDATA[<row Id="3"/>]]></note>'])
+def test_xml_rows_in_comments_are_no_records(spark, tmp_out, other):
+    path = os.path.join(tmp_out, "posts.xml")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(f'<rows>\n<row Id="1"/>\n{other}\n<row Id="2"/>\n</rows>')
+    assert sorted(row.Id for row in xml_files.xml_records(spark, path).collect()) == ["1", "2"]
